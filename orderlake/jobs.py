@@ -362,3 +362,62 @@ def customer_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     members = gold.new_members(gold.DIMENSION_BY_TABLE["customer_dim"], silver_frame(spark, tables_dir), spark.createDataFrame([], schemas.CUSTOMER_DIM), 0)
     return identity_groups(members)
+
+
+# ---------------------------------------------------------------- landing files
+
+
+def scan_partition_prefix(spark: SparkSession, tables_dir: str, prefix: str = "source=CHN/format=csv/") -> DataFrame:
+    """Records of one market and format folder, all dates; market and date from the path."""
+    from orderlake.sources.landing import with_partitions
+
+    r = order_records(spark, tables_dir).filter(F.col("file_path").startswith(F.lit(prefix)))
+    return with_partitions(r).select(
+        "file_path", "file_row_number", F.col("part_source").alias("source"), "part_date", "order_id"
+    )
+
+
+def _written_back(spark: SparkSession, root: str, country: str) -> DataFrame:
+    from orderlake.sources.landing import read_orders
+
+    raw = read_orders(spark, root, country).filter(F.col("_corrupt_record").isNull()).drop("source")
+    parts = raw.select(
+        F.regexp_extract("file_path", r"(?:^|/)source=([^/]*)/", 1).alias("source"),
+        F.regexp_extract("file_path", r"(?:^|/)format=([^/]*)/", 1).alias("format"),
+        F.regexp_extract("file_path", r"(?:^|/)date=([^/]*)/", 1).try_cast("date").alias("date"),
+        "*",
+    )
+    return parts.drop("file_path", "file_row_number", "file_modified", "_corrupt_record")
+
+
+def sink_csv_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write China's records as dated CSV folders and read them back."""
+    from orderlake.sinks.landing import write_csv_orders
+
+    root = scratch_dir(spark, "landing-csv")
+    write_csv_orders(order_records(spark, tables_dir), root, "CHN")
+    return _written_back(spark, root, "CHN").select(
+        "source", "format", "date", "order_id", "customer_name", "order_amount", "order_date", "delivery_address"
+    )
+
+
+def sink_json_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write France's records as dated JSON array files and read them back."""
+    from orderlake.sinks.landing import write_json_orders
+
+    root = scratch_dir(spark, "landing-json")
+    write_json_orders(order_records(spark, tables_dir), root, "FR")
+    return _written_back(spark, root, "FR").select(
+        "source", "format", "date", "order_id", "customer_name", "order_amount", "delivery_address"
+    )
+
+
+def sink_parquet_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the US records as dated Parquet folders and read them back."""
+    from orderlake.sinks.landing import write_parquet_orders
+
+    root = scratch_dir(spark, "landing-parquet")
+    write_parquet_orders(order_records(spark, tables_dir), root, "US")
+    return _written_back(spark, root, "US").select(
+        "source", "format", "date", "order_id", "customer_name", "order_amount", "order_date"
+    )
