@@ -28,6 +28,7 @@ TABLES: dict[str, tuple[str, tuple[str, ...]]] = {
     "payment_dim": (schemas.PAYMENT_DIM, ()),
     "date_dim": (schemas.DATE_DIM, ()),
     "sales_fact": (schemas.SALES_FACT, ()),
+    "daily_revenue": ("country string, order_date date, orders bigint, revenue_usd decimal(20,2)", ("country",)),
 }
 
 
@@ -45,7 +46,8 @@ class Warehouse:
         """The table's rows; an empty frame of its schema if never written."""
         ddl, _ = TABLES[table]
         try:
-            return self.spark.read.schema(ddl).parquet(self.path(table))
+            df = self.spark.read.schema(ddl).parquet(self.path(table))
+            return df.select(*schemas.columns(ddl))
         except AnalysisException as err:
             if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
                 raise
