@@ -23,9 +23,16 @@ from orderlake.warehouse import Warehouse
 # ---------------------------------------------------------------- frames
 
 
-def bronze_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted bronze rows of all markets, keyed in file order (not written)."""
-    return bronze.accepted(order_records(spark, tables_dir), None, 0)
+def bronze_frame(spark: SparkSession, tables_dir: str, keyed: bool = True) -> DataFrame:
+    """Accepted bronze rows of all markets (not written).
+
+    With ``keyed`` the rows get surrogate keys in file order; reports that
+    never read the key skip that step (``sales_order_key`` is NULL).
+    """
+    raw = order_records(spark, tables_dir)
+    if keyed:
+        return bronze.accepted(raw, None, 0)
+    return bronze.unkeyed(raw, None)
 
 
 def rates_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,9 +40,9 @@ def rates_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rates.validated_rates(read_table(spark, tables_dir, "rate_sheet"))
 
 
-def silver_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+def silver_frame(spark: SparkSession, tables_dir: str, keyed: bool = True) -> DataFrame:
     """Silver rows of all markets in stored form (not written)."""
-    return silver.silver_rows(bronze_frame(spark, tables_dir), rates_frame(spark, tables_dir))
+    return silver.silver_rows(bronze_frame(spark, tables_dir, keyed), rates_frame(spark, tables_dir))
 
 
 def new_warehouse(spark: SparkSession, name: str) -> Warehouse:
@@ -209,7 +216,7 @@ def load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def join_rates_left(spark: SparkSession, tables_dir: str) -> DataFrame:
-    b = bronze_frame(spark, tables_dir)
+    b = bronze_frame(spark, tables_dir, keyed=False)
     return silver.with_rates(b, rates_frame(spark, tables_dir)).select(
         "_metadata_file_name", "_metadata_row_number", "order_date", "usd2usd", "usd2eur", "usd2jpy"
     )
@@ -217,7 +224,7 @@ def join_rates_left(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def convert_to_usd(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each bronze row's amount and tax in dollars at its market's rate of the order day."""
-    b = silver.with_rates(bronze_frame(spark, tables_dir), rates_frame(spark, tables_dir))
+    b = silver.with_rates(bronze_frame(spark, tables_dir, keyed=False), rates_frame(spark, tables_dir))
     r = silver.market_rate(F.col("country")).cast("decimal(15,7)")
     return b.select(
         "_metadata_file_name",
@@ -230,15 +237,15 @@ def convert_to_usd(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedup_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return silver.dedup_counts(bronze_frame(spark, tables_dir))
+    return silver.dedup_counts(bronze_frame(spark, tables_dir, keyed=False))
 
 
 def order_status_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.order_status_funnel(bronze_frame(spark, tables_dir))
+    return quality.order_status_funnel(bronze_frame(spark, tables_dir, keyed=False))
 
 
 def status_regressions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.status_regressions(bronze_frame(spark, tables_dir))
+    return quality.status_regressions(bronze_frame(spark, tables_dir, keyed=False))
 
 
 # ---------------------------------------------------------------- silver
@@ -265,7 +272,7 @@ def union_markets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _report(fn):
     def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return fn(silver_frame(spark, tables_dir))
+        return fn(silver_frame(spark, tables_dir, keyed=False))
 
     run.__name__ = fn.__name__
     run.__doc__ = fn.__doc__

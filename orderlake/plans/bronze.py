@@ -102,6 +102,12 @@ def accepted(raw: DataFrame, country: str | None, start_key: int) -> DataFrame:
     return schemas.conform(keyed, schemas.BRONZE)
 
 
+def unkeyed(raw: DataFrame, country: str | None) -> DataFrame:
+    """Accepted bronze rows without drawing keys (``sales_order_key`` NULL)."""
+    rows = typed_rows(raw, country).filter(F.col("_failed_field").isNull()).drop("_failed_field")
+    return schemas.conform(rows.withColumn("sales_order_key", F.lit(None).cast("bigint")), schemas.BRONZE)
+
+
 def conversion_checks() -> dict[str, F.Column]:
     """Per checked field, a column that is true when its present value fails to convert."""
     return {name: F.col(name).isNotNull() & CONVERSIONS[name](F.col(name)).isNull() for name in CHECKED_FIELDS}
