@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from orderlake.session import checkpoint_root
+
 MAX_ROUNDS = 100
 CHECKPOINT_EVERY = 1
 
@@ -39,6 +41,7 @@ def identity_groups(members: DataFrame) -> DataFrame:
     shipping_address and country. ``group_key`` is the least, by code point,
     of normalised name and address joined by ``|`` over the component.
     """
+    checkpoint_root(members.sparkSession)
     m = members.select(
         "customer_id_pk",
         "customer_name",

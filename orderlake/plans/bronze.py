@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from orderlake import schemas
@@ -143,10 +143,11 @@ def load_market(wh: Warehouse, raw: DataFrame, country: str, batch_id: int | Non
         files.unpersist()
         return LoadReport(country, before, before, 0, 0)
     start = keys.max_key(wh.read("bronze"), "sales_order_key")
-    wh.append(accepted(fresh, country, start), "bronze")
-    bad = rejects(fresh)
-    wh.append(bad, "bronze_rejects")
-    n_rejected = wh.read("bronze_rejects").join(files, "file_path", "left_semi").count()
+    # Rows are counted while they are written, not by re-reading the tables.
+    written, set_aside = Observation("accepted"), Observation("rejected")
+    wh.append(accepted(fresh, country, start).observe(written, F.count(F.lit(1)).alias("n")), "bronze")
+    wh.append(rejects(fresh).observe(set_aside, F.count(F.lit(1)).alias("n")), "bronze_rejects")
+    n_accepted, n_rejected = written.get["n"], set_aside.get["n"]
     if batch_id is None:
         batch_id = keys.max_key(log, "batch_id") + 1
     wh.append(
@@ -154,8 +155,7 @@ def load_market(wh: Warehouse, raw: DataFrame, country: str, batch_id: int | Non
         "load_log",
     )
     files.unpersist()
-    after = wh.count("bronze")
-    return LoadReport(country, before, after, n_rejected, n_files)
+    return LoadReport(country, before, before + n_accepted, n_rejected, n_files)
 
 
 def records_of(raw: DataFrame, country: str) -> DataFrame:
