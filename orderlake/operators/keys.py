@@ -15,8 +15,14 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.joins import bounded
 
-# Number of hash buckets used to spread rows for numbering.
-DEFAULT_BUCKETS = 512
+# Fewest hash buckets used to spread rows for numbering; more are used when
+# the session has more shuffle partitions, so numbering keeps every task busy.
+MIN_BUCKETS = 512
+
+
+def _bucket_count(df: DataFrame) -> int:
+    setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
+    return max(MIN_BUCKETS, int(setting) if setting.isdigit() else MIN_BUCKETS)
 
 
 def _offsets(sizes: DataFrame, group: str, size: str) -> DataFrame:
@@ -51,7 +57,7 @@ def keys_by_order(
     order_cols: Sequence[str],
     start: int | Column,
     key: str,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Key arbitrary rows: distinct integers above ``start``.
 
@@ -60,6 +66,7 @@ def keys_by_order(
     sizes of earlier buckets. The bucket-size table has at most ``buckets``
     rows and is broadcast. Equal ``order_cols`` still get distinct keys.
     """
+    buckets = buckets or _bucket_count(df)
     hashed = [F.col(c) for c in order_cols]
     bucketed = df.withColumn("_bucket", F.pmod(F.xxhash64(*hashed), F.lit(buckets)).cast("int"))
     w = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])

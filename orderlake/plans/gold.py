@@ -35,7 +35,7 @@ def _region_members(silver: DataFrame) -> DataFrame:
 
 
 def _product_members(silver: DataFrame) -> DataFrame:
-    return silver.select("mobile_key").distinct().select("mobile_key", *product_parts(F.col("mobile_key")))
+    return silver.select("mobile_key", *product_parts(F.col("mobile_key")))
 
 
 def _promo_members(silver: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.config import CHECKED_FIELDS, FIELD_NAMES, MARKETS, ORDER_FILE_EXTENSIONS
+from orderlake.config import FIELD_NAMES, ORDER_FILE_EXTENSIONS
 from orderlake.functions import pricing
 from orderlake.functions.casts import CONVERSIONS, fails, money, whole_number
 from orderlake.functions.product import product_parts
@@ -224,8 +224,6 @@ def new_files(landing_files: DataFrame, load_log: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "CHECKED_FIELDS",
-    "MARKETS",
     "data_quality_report",
     "price_check",
     "duplicate_deliveries",
