@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from orderlake.session import checkpoint_root
 
@@ -23,7 +24,7 @@ MAX_ROUNDS = 100
 CHECKPOINT_EVERY = 1
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _nfc(s: pd.Series) -> pd.Series:
     """Unicode NFC form (no built-in Spark function composes characters)."""
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
