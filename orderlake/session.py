@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -34,3 +34,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run's tables."""
     return f"{checkpoint_root(spark)}/orderlake/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def spool(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet under the checkpoint root, and read back.
+
+    Later steps read the files instead of computing ``df`` again, and a lost
+    executor costs no more than the files' re-reading.
+    """
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
