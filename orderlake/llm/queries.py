@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.decontamination import benchmark_overlaps
+from orderlake.llm.importance_sampling import resample
+from orderlake.llm.language_id import predict_language, train_language_model
+from orderlake.llm.mixing import mix_sources, word_count
 from orderlake.session import spool
 from orderlake.sources.tables import read_table
 
+SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
+
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its words, how many of them repeat benchmark text, and of which items."""
@@ -49,3 +54,29 @@ def contamination_report(words: DataFrame, overlaps: DataFrame) -> DataFrame:
             (n_hit > 0).alias("contaminated"),
         )
     )
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its predicted language, from a model that never saw a fifth of the documents."""
+    documents = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = train_language_model(documents.filter(~held_out), "doc_id", "text", "lang")
+    found = documents.select("doc_id", held_out.alias("held_out"), predict_language("text", model).alias("found"))
+    return found.select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"), "found.accepted"
+    )
+
+
+def quality_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its log weight, its sample key, and whether the sample keeps it."""
+    _, least, keys = resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+    kept = F.lit(True) if least is None else F.col("sample_key") >= least
+    return keys.select("doc_id", F.col("weight").alias("log_weight"), "sample_key", kept.alias("kept"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: how many of its words a mix by source weights 5, 2, 1, repeating, takes."""
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", F.when(F.col("quality") == 0, 0.5).alias("quality"))
+    sized = read_table(spark, tables_dir, "documents").select("doc_id", "source", word_count("text").alias("size"))
+    mixed = mix_sources(sized.join(labels, "doc_id", "left"), SOURCE_WEIGHTS)
+    return mixed.select("doc_id", "source", "size", "source_size", "target", "taken")
