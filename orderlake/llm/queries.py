@@ -9,6 +9,7 @@ from orderlake.llm.decontamination import benchmark_overlaps
 from orderlake.llm.importance_sampling import resample
 from orderlake.llm.language_id import predict_language, train_language_model
 from orderlake.llm.mixing import mix_sources, word_count
+from orderlake.llm.similarity_join import similar_groups
 from orderlake.session import spool
 from orderlake.sources.tables import read_table
 
@@ -80,3 +81,8 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     sized = read_table(spark, tables_dir, "documents").select("doc_id", "source", word_count("text").alias("size"))
     mixed = mix_sources(sized.join(labels, "doc_id", "left"), SOURCE_WEIGHTS)
     return mixed.select("doc_id", "source", "size", "source_size", "target", "taken")
+
+
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: the size of its set of word sequences and the group of similar documents it is in."""
+    return similar_groups(read_table(spark, tables_dir, "documents"))
