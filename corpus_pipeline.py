@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.decontamination import benchmark_overlaps
 from orderlake.llm.importance_sampling import resample
+from orderlake.llm.line_dedup import without_repeated_lines
 from orderlake.llm.mixing import mix_sources, word_count, written_out
 from orderlake.llm.queries import SOURCE_WEIGHTS
 from orderlake.llm.similarity_join import similar_groups
@@ -25,6 +26,17 @@ def keep_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
     return docs if least is None else docs.filter(sample_key >= least)
 
 
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents without lines that repeat earlier ones; those made up of such lines go."""
+    found = without_repeated_lines(docs)
+    changed = F.col("n_removed") > 0
+    return (
+        found.filter(~changed | F.col("text").rlike(r"\S"))
+        .withColumn("n_chars", F.when(changed, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
+        .select(docs.columns)
+    )
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group that shares at least 80% of its five-word sequences."""
     groups = similar_groups(docs, words=5, percent=80)
@@ -46,6 +58,7 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 STAGES = [
     ("quality classifier", keep_quality),
+    ("line dedup", drop_repeated_lines),
     ("near-duplicate documents", drop_near_copies),
     ("benchmark decontamination", drop_benchmark_text),
     ("source mix", mix),

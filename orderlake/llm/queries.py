@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderlake.llm.decontamination import benchmark_overlaps
 from orderlake.llm.importance_sampling import resample
 from orderlake.llm.language_id import predict_language, train_language_model
+from orderlake.llm.line_dedup import without_repeated_lines
 from orderlake.llm.mixing import mix_sources, word_count
 from orderlake.llm.similarity_join import similar_groups
 from orderlake.session import spool
@@ -86,3 +87,9 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: the size of its set of word sequences and the group of similar documents it is in."""
     return similar_groups(read_table(spark, tables_dir, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its text without lines that repeat earlier ones, and how many went."""
+    found = without_repeated_lines(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_lines", "n_removed", "text")

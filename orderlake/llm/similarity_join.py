@@ -14,9 +14,8 @@ the other:
    together with order 1, before the full sets are compared.
 
 The join finds groups, so it never lists all pairs inside one. Documents with
-equal sets stand behind one of them. Candidates are first compared with one
-document per shared token; what this links becomes one group, and only pairs
-across groups are compared after that.
+equal sets stand behind one of them, and the others are compared as
+:mod:`orderlake.llm.linking` describes.
 """
 
 from __future__ import annotations
@@ -31,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from orderlake.llm.hashing import NOT_SPACE, pieces, sequence_hashes, text_bytes, word_hashes
-from orderlake.operators.components import connected_components
+from orderlake.llm.linking import linked_groups
 from orderlake.session import spool
 
 PERCENT = 85  # least similarity, in percent
@@ -160,33 +159,7 @@ def similar_groups(
         "rare-tokens",
     )
 
-    hub = marks.groupBy("token").agg(F.min("id").alias("a"))
-    near = marks.join(hub, "token").filter("a <> id").select("a", F.col("id").alias("b")).distinct()
-    links = spool(_verified(near, sets, percent), "links")
-    groups = connected_components(links, "a", "b")
-    grouped = spool(
-        marks.join(groups, F.col("id") == F.col("node"), "left").select(
-            "token", "id", F.coalesce("component", "id").alias("component")
-        ),
-        "grouped-tokens",
-    )
-    # For each token, documents outside its largest group meet all the others; inside a group nothing is left to find.
-    sized = grouped.groupBy("token", "component").agg(F.count(F.lit(1)).alias("size"))
-    main = (
-        sized.groupBy("token")
-        .agg(F.max(F.struct("size", "component")).alias("main"), F.count(F.lit(1)).alias("groups"))
-        .filter("groups > 1")
-        .select("token", F.col("main.component").alias("main"))
-    )
-    x, y = grouped.join(main, "token").filter("component <> main").alias("x"), grouped.alias("y")
-    across = (
-        x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.component") != F.col("y.component")))
-        .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
-        .distinct()
-        .join(near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
-    )
-    links = links.unionByName(_verified(across, sets, percent))
-    groups = connected_components(links, "a", "b")
+    groups = linked_groups(marks, lambda pairs: _verified(pairs, sets, percent))
     return member.join(groups, F.col("same") == F.col("node"), "left").select(
         F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "same").alias("component_id")
     )
