@@ -1,10 +1,11 @@
 """Removing lines that repeat, exactly or nearly, across and within documents.
 
 A line's signature comes from its character shingles: their hashes are ordered,
-and every two of the three smallest, and of the three largest, make a band. Two
-lines that are 80% alike share a band with a probability of about 99%. Lines in
-one band are compared by the exact Jaccard similarity of all their five-character
-shingles. Linked lines form components, of which the first line stays.
+and every three of the four smallest, and of the four largest, make a band. Two
+lines of which 80% is alike share a band with a probability of 97%, with 90% of
+99.7%. Lines in one band are compared by the exact Jaccard similarity of all
+their five-character shingles. Linked lines form components, of which the first
+line stays.
 
 To keep the signature cheap it uses the shingles that start a word; lines of few
 words, and text written without spaces, also get one from all shingles. All
@@ -13,10 +14,12 @@ steps are DataFrame expressions.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.linking import linked_groups
+from orderlake.llm.linking import joined_few, let, linked_groups
 from orderlake.session import spool
 
 CHARACTERS = 5  # characters of a shingle
@@ -32,10 +35,25 @@ def shingles(line: Column) -> Column:
     return F.array_distinct(F.transform(held, lambda s: F.xxhash64(s)))
 
 
-def _bands(ordered: Column, name: str) -> list[Column]:
-    """Keys of every two of the three hashes at either end of an ordered array."""
-    at = lambda i: F.coalesce(F.try_element_at(ordered, F.lit(i)), F.lit(0))
-    return [F.xxhash64(F.lit(f"{name}{end}"), at(end * i), at(end * j)) for end in (1, -1) for i, j in ((1, 2), (1, 3), (2, 3))]
+def _word_starts(line: str | Column) -> Column:
+    """Hashes of the line's distinct shingles that start a word, in order."""
+    found = F.regexp_extract_all(line, F.lit(_WORD_STARTS), F.lit(1))
+    return F.sort_array(F.array_distinct(F.transform(found, lambda s: F.xxhash64(s))))
+
+
+def _bands(ordered: Column, name: str) -> Column:
+    """Keys of every three of the four hashes at either end of an ordered array; missing ones count as 0."""
+    at = lambda hashes, i: F.coalesce(F.try_element_at(hashes, F.lit(i)), F.lit(0))
+    return let(
+        ordered,
+        lambda hashes: F.array(
+            *[
+                F.xxhash64(F.lit(f"{name}{end}"), *[at(hashes, end * i) for i in chosen])
+                for end in (1, -1)
+                for chosen in combinations(range(1, 5), 3)
+            ]
+        ),
+    )
 
 
 def _lines(documents: DataFrame, key: str, text: str) -> DataFrame:
@@ -45,6 +63,13 @@ def _lines(documents: DataFrame, key: str, text: str) -> DataFrame:
     )
 
 
+def _alike(x: Column, y: Column, percent: int) -> Column:
+    """Whether the shingles of two lines have at least this Jaccard similarity."""
+    enough = lambda s: s.shared * 100 >= (s.n - s.shared) * percent
+    counts = lambda p: F.struct(F.size(F.array_intersect(p.x, p.y)).alias("shared"), (F.size(p.x) + F.size(p.y)).alias("n"))
+    return let(F.struct(shingles(x).alias("x"), shingles(y).alias("y")), lambda p: let(counts(p), enough))
+
+
 def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
     """The lines to remove: ``doc`` and ``at``, the line's position from 0.
 
@@ -52,24 +77,32 @@ def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text"
     Blank lines are never removed. ``key`` must be unique.
     """
     lines = _lines(documents, key, text).withColumn("id", F.xxhash64("line"))
-    starts = F.sort_array(
-        F.array_distinct(F.transform(F.regexp_extract_all("line", F.lit(_WORD_STARTS), F.lit(1)), lambda s: F.xxhash64(s)))
-    )
-    short = F.when(F.size("starts") <= _FEW_WORDS, F.array(*_bands(F.sort_array(shingles(F.col("line"))), "all")))
-    signed = lines.withColumn("starts", starts).select(
-        "doc", "at", "id", F.concat(F.array(*_bands(F.col("starts"), "word")), F.coalesce(short, F.array().cast("array<bigint>"))).alias("bands")
+    signed = spool(
+        lines.select(
+            "doc",
+            "at",
+            "id",
+            let(
+                _word_starts("line"),
+                lambda starts: F.concat(
+                    _bands(starts, "word"),
+                    F.when(F.size(starts) <= _FEW_WORDS, _bands(F.sort_array(shingles(F.col("line"))), "all")).otherwise(
+                        F.array().cast("array<bigint>")
+                    ),
+                ),
+            ).alias("bands"),
+        ),
+        "signed-lines",
     )
-    signed = spool(signed, "signed-lines")
-    marks = signed.select(F.explode("bands").alias("token"), "id").distinct()
+    marks = signed.select("id", F.explode("bands").alias("token")).distinct()
 
     def verify(pairs: DataFrame) -> DataFrame:
         pairs = spool(pairs, "line-pairs")
         asked = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
-        texts = spool(lines.select("id", "line").join(asked, "id").groupBy("id").agg(F.max("line").alias("line")), "line-texts")
-        a, b = texts.select(F.col("id").alias("a"), F.col("line").alias("x")), texts.select(F.col("id").alias("b"), F.col("line").alias("y"))
-        sets = pairs.join(b, "b").join(a, "a").select("a", "b", shingles(F.col("x")).alias("x"), shingles(F.col("y")).alias("y"))
-        shared = F.size(F.array_intersect("x", "y"))
-        return sets.filter(shared * 100 >= (F.size("x") + F.size("y") - shared) * percent).select("a", "b")
+        texts = spool(joined_few(lines.select("id", "line"), asked, "id").groupBy("id").agg(F.max("line").alias("line")), "line-texts")
+        a = texts.select(F.col("id").alias("a"), F.col("line").alias("x"))
+        b = texts.select(F.col("id").alias("b"), F.col("line").alias("y"))
+        return pairs.join(b, "b").join(a, "a").filter(_alike(F.col("x"), F.col("y"), percent)).select("a", "b")
 
     groups = linked_groups(marks, verify)
     placed = signed.join(groups, F.col("id") == F.col("node"), "left").select(

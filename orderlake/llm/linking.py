@@ -12,13 +12,33 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.components import connected_components
 from orderlake.session import spool
 
 
+_BUCKETS = 1 << 20
+
+
+def let(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then`` applied to ``value``, which is computed once however often ``then`` uses it."""
+    return F.get(F.transform(F.array(value), then), F.lit(0))
+
+
+def joined_few(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """``rows`` joined to ``keys`` on ``on``, for wide rows of which few have a key.
+
+    Most rows without one are dropped before the shuffle by a hash of the key:
+    the table of used hashes has at most 2**20 rows, whatever the input, so it
+    is broadcast.
+    """
+    bucket = F.pmod(F.xxhash64(on), F.lit(_BUCKETS)).alias("_bucket")
+    used = F.broadcast(keys.select(bucket).distinct())
+    return rows.withColumn("_bucket", bucket).join(used, "_bucket", "left_semi").drop("_bucket").join(keys, on)
+
+
 def linked_groups(marks: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Connected components (``node``, ``component``) of the rows that ``verify`` links.
 

@@ -6,8 +6,8 @@ Scalable Processing of String Similarity Join", 2013, use several orders at
 once). Tokens are 64-bit hashes of word sequences. The orders used, one after
 the other:
 
-1. by hash: cheap, needs no statistics. Documents whose prefix shares nothing
-   leave here, before their full sets are built;
+1. by hash: cheap, needs no statistics. Documents of which too few first tokens
+   occur elsewhere leave here, before their full sets are built;
 2. by frequency among those left, rarest first: tokens that thousands of
    documents share come last and make no candidates;
 3. by the hash read from its other end: checked on each candidate pair,
@@ -21,7 +21,9 @@ equal sets stand behind one of them, and the others are compared as
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +32,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from orderlake.llm.hashing import NOT_SPACE, pieces, sequence_hashes, text_bytes, word_hashes
-from orderlake.llm.linking import linked_groups
+from orderlake.llm.linking import joined_few, let, linked_groups
 from orderlake.session import spool
 
 PERCENT = 85  # least similarity, in percent
 WORDS = 4  # words of a token
+SKETCH = 64  # fewest tokens of a set, if it has so many, that order 1 looks at
 
 
 def _prefix_length(n: int, percent: int) -> int:
@@ -42,6 +45,31 @@ def _prefix_length(n: int, percent: int) -> int:
     return n - -(-n * percent // 100) + 1
 
 
+@cache
+def _first_length(n: int, percent: int) -> int:
+    """Tokens of a set that take part in order 1: the prefix, but no fewer than :data:`SKETCH`."""
+    return max(_prefix_length(n, percent), min(n, SKETCH))
+
+
+@cache
+def _least_shared(n: int, percent: int) -> int:
+    """How many of its first tokens a set shares with the first tokens of any similar one.
+
+    If both take part whole this follows from the similarity. Otherwise the
+    first tokens are a random sample of the union, and the bound (Chernoff's)
+    fails with a probability below 1e-12.
+    """
+    if n <= SKETCH:
+        return -(-n * percent // 100)
+    p, drawn = percent / 100, _first_length(-(-n * percent // 100), percent)
+    low, high = 1e-9, p
+    for _ in range(40):
+        x = (low + high) / 2
+        unlikely = drawn * (x * math.log(x / p) + (1 - x) * math.log((1 - x) / (1 - p)))
+        low, high = (x, high) if unlikely > 12 * math.log(10) else (low, x)
+    return max(1, math.floor(low * drawn))
+
+
 def _sets(batch: pa.RecordBatch, text: str, length: int) -> Iterator[np.ndarray]:
     """The sorted distinct tokens of each text; one of fewer words than ``length`` is a single token."""
     words, bounds = word_hashes(*text_bytes(batch.column(text)), NOT_SPACE)
@@ -69,14 +97,15 @@ def _prefixes(df: DataFrame, key: str, text: str, words: int, percent: int) -> D
         for batch in pieces(batches, text):
             sets = list(_sets(batch, text, words))
             digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
-            first = [s[: _prefix_length(len(s), percent)] for s in sets]
+            first = [s[: _first_length(len(s), percent)] for s in sets]
             sizes = pa.array([len(s) for s in sets], pa.int64())
+            least = pa.array([_least_shared(len(s), percent) for s in sets], pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(key), sizes, pa.array(digests, pa.binary()), _lists(first)], ["id", "n", "digest", "first"]
+                [batch.column(key), sizes, least, pa.array(digests, pa.binary()), _lists(first)], ["id", "n", "least", "digest", "first"]
             )
 
     kind = df.schema[key].dataType.simpleString()
-    return df.select(key, text).mapInArrow(run, f"id {kind}, n long, digest binary, first array<long>")
+    return df.select(key, text).mapInArrow(run, f"id {kind}, n long, least long, digest binary, first array<long>")
 
 
 def _full_sets(df: DataFrame, text: str, words: int, percent: int) -> DataFrame:
@@ -100,7 +129,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sets are as similar as asked; prefixes under the hash orders are compared first."""
     a = sets.select(F.col("id").alias("a"), *[F.col(c).alias(f"a_{c}") for c in ("n", "tokens", "last")])
     b = sets.select(F.col("id").alias("b"), *[F.col(c).alias(f"b_{c}") for c in ("n", "tokens", "last")])
-    shared = F.size(F.array_intersect("a_tokens", "b_tokens"))
+    enough = lambda shared: shared * 100 >= (F.col("a_n") + F.col("b_n") - shared) * percent
     first_a = F.slice("a_tokens", 1, _allowed("a_n", percent).cast("int"))
     first_b = F.slice("b_tokens", 1, _allowed("b_n", percent).cast("int"))
     return (
@@ -108,7 +137,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         .join(a, "a")
         .filter((F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * percent))
         .filter(F.arrays_overlap("a_last", "b_last") & F.arrays_overlap(first_a, first_b))
-        .filter(shared * 100 >= (F.col("a_n") + F.col("b_n") - shared) * percent)
+        .filter(let(F.size(F.array_intersect("a_tokens", "b_tokens")), enough))
         .select("a", "b")
     )
 
@@ -135,13 +164,14 @@ def similar_groups(
         "members",
     )
 
-    # Order 1. One document stands for each set; those that share no token of their prefix leave.
-    first = found.join(member.filter("n > 0 and id = same").select("id"), "id").select("id", F.explode("first").alias("token"))
+    # Order 1. One document stands for each set; those that share too few tokens leave.
+    first = found.join(member.filter("n > 0 and id = same").select("id"), "id").select("id", "least", F.explode("first").alias("token"))
     first = first.repartition("token")
     common = first.groupBy("token").agg(F.count(F.lit(1)).alias("df")).filter("df > 1").select("token")
-    left = first.join(common, "token").select("id").distinct()
+    left = first.join(common, "token").groupBy("id").agg(F.count(F.lit(1)).alias("shared"), F.first("least").alias("least"))
+    left = spool(left.filter("shared >= least").select("id"), "candidates")
     sets = spool(
-        _full_sets(documents.select(F.col(key).alias("id"), text).join(left, "id"), text, words, percent)
+        _full_sets(joined_few(documents.select(F.col(key).alias("id"), text), left, "id"), text, words, percent)
         .withColumn("n", F.size("tokens").cast("long")),
         "sets",
     )
