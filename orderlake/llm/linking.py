@@ -1,16 +1,18 @@
 """Groups of linked rows from shared marks, without listing all pairs of a group.
 
 Rows that share a mark are candidates. All of them are first compared with one
-row per mark, which takes a step for each row, not for each pair. What this
-links is one group; inside it nothing is left to find. After that, rows outside
-the largest group of a mark are compared with the rows of other groups there.
-Every candidate pair is thus compared, or its ends are already known to be
-connected.
+row per mark, its most frequent, which takes a step for each row, not for each pair. What this
+links is one group; inside it nothing is left to find. As long as many pairs
+remain across groups, the rows outside the largest group of a mark are compared
+with one more row of that group, drawn at random. In the end they are compared
+with all rows of other groups there. Every candidate pair is thus compared, or
+its ends are already known to be connected.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ from orderlake.session import spool
 
 
 _BUCKETS = 1 << 20
+_FEW_EACH = 10  # pairs across groups, per row, that are compared without further draws
+_PROGRESS = 0.8  # draws go on while each leaves at most this share of the pairs
 
 
 def let(value: Column, then: Callable[[Column], Column]) -> Column:
@@ -42,33 +46,53 @@ def joined_few(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
 def linked_groups(marks: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Connected components (``node``, ``component``) of the rows that ``verify`` links.
 
-    ``marks`` has distinct rows of ``token`` and ``id``. ``verify`` takes pairs
+    ``marks`` has distinct rows of ``token`` and ``id``, and ``weight``, how often
+    the row occurs in the data: the first comparisons are with the most frequent
+    row of a mark, which edited copies are likely to stem from. ``verify`` takes pairs
     (``a``, ``b``) and returns those that are links. Rows without a link do not
     appear; a component is named by its smallest ``id``.
     """
     marks = marks.repartition("token")
-    hub = marks.groupBy("token").agg(F.min("id").alias("a"), F.max("id").alias("last")).filter("a <> last").select("token", "a")
-    marks = spool(marks.join(hub, "token"), "shared-marks")
-    near = marks.filter("a <> id").select("a", F.col("id").alias("b")).distinct()
-    links = spool(verify(near), "near-links")
-    grouped = spool(
-        marks.join(connected_components(links, "a", "b"), F.col("id") == F.col("node"), "left").select(
-            "token", "id", F.coalesce("component", "id").alias("component")
-        ),
-        "grouped-marks",
-    )
-    sized = grouped.groupBy("token", "component").agg(F.count(F.lit(1)).alias("size"))
-    main = (
+    hub = marks.groupBy("token").agg(F.max(F.struct("weight", "id")).alias("most"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    marks = spool(marks.join(hub.select("token", F.col("most.id").alias("hub")), "token"), "shared-marks")
+    near = _pairs(marks.filter("hub <> id"), "hub", "id")
+    marks = marks.select("token", "id")
+    links, left = spool(verify(near), "near-links"), None
+    for draw in count(1):
+        grouped = spool(
+            marks.join(connected_components(links, "a", "b"), F.col("id") == F.col("node"), "left").select(
+                "token", "id", F.coalesce("component", "id").alias("component")
+            ),
+            "grouped-marks",
+        )
+        main = spool(_largest_groups(grouped), "largest-groups")
+        before, left = left, main.agg(F.sum(F.col("outside") * F.col("size")), F.sum("size")).first()
+        if not left[0]:
+            return connected_components(links, "a", "b")
+        x = grouped.join(main.select("token", "main"), "token").filter("component <> main")
+        if left[0] <= _FEW_EACH * left[1] or (before and left[0] > before[0] * _PROGRESS):
+            break
+        drawn = (
+            grouped.join(main.select("token", F.col("main").alias("component")), ["token", "component"])
+            .groupBy("token")
+            .agg(F.min_by("id", F.xxhash64("id", F.lit(draw))).alias("other"))
+        )
+        links = spool(links.unionByName(verify(_pairs(x.join(drawn, "token"), "id", "other"))), "links")
+    x, y = x.alias("x"), grouped.alias("y")
+    across = _pairs(x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.component") != F.col("y.component"))), "x.id", "y.id")
+    return connected_components(links.unionByName(verify(across.join(near, ["a", "b"], "left_anti"))), "a", "b")
+
+
+def _pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
+    return rows.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
+
+
+def _largest_groups(grouped: DataFrame) -> DataFrame:
+    """For each token with rows of several groups: the largest group, the rows outside it, and all rows."""
+    sized = grouped.groupBy("token", "component").agg(F.count(F.lit(1)).alias("n"))
+    return (
         sized.groupBy("token")
-        .agg(F.max(F.struct("size", "component")).alias("main"), F.count(F.lit(1)).alias("groups"))
+        .agg(F.max(F.struct("n", "component")).alias("most"), F.sum("n").alias("size"), F.count(F.lit(1)).alias("groups"))
         .filter("groups > 1")
-        .select("token", F.col("main.component").alias("main"))
-    )
-    x, y = grouped.join(main, "token").filter("component <> main").alias("x"), grouped.alias("y")
-    across = (
-        x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.component") != F.col("y.component")))
-        .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
-        .distinct()
-        .join(near, ["a", "b"], "left_anti")
+        .select("token", F.col("most.component").alias("main"), (F.col("size") - F.col("most.n")).alias("outside"), "size")
     )
-    return connected_components(links.unionByName(verify(across)), "a", "b")

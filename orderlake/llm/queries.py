@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.decontamination import benchmark_overlaps
+from orderlake.llm.html_text import main_text
 from orderlake.llm.importance_sampling import resample
 from orderlake.llm.language_id import predict_language, train_language_model
 from orderlake.llm.line_dedup import without_repeated_lines
@@ -93,3 +94,9 @@ def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its text without lines that repeat earlier ones, and how many went."""
     found = without_repeated_lines(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_lines", "n_removed", "text")
+
+
+def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per web page: its article's text and length."""
+    pages = main_text(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

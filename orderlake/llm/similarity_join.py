@@ -156,11 +156,11 @@ def similar_groups(
     NULL. No similar pair is missed.
     """
     found = spool(_prefixes(documents, key, text, words, percent), "prefixes")
-    alike = found.filter("n > 0").groupBy("digest").agg(F.min("id").alias("same"))
+    alike = found.filter("n > 0").groupBy("digest").agg(F.min("id").alias("same"), F.count(F.lit(1)).alias("copies"))
     member = spool(
         found.select("id", "n", "digest")
         .join(alike, "digest", "left")
-        .select("id", "n", F.coalesce("same", "id").alias("same")),
+        .select("id", "n", F.coalesce("same", "id").alias("same"), "copies"),
         "members",
     )
 
@@ -169,9 +169,9 @@ def similar_groups(
     first = first.repartition("token")
     common = first.groupBy("token").agg(F.count(F.lit(1)).alias("df")).filter("df > 1").select("token")
     left = first.join(common, "token").groupBy("id").agg(F.count(F.lit(1)).alias("shared"), F.first("least").alias("least"))
-    left = spool(left.filter("shared >= least").select("id"), "candidates")
+    left = spool(left.filter("shared >= least").select("id").join(member.select("id", "copies"), "id"), "candidates")
     sets = spool(
-        _full_sets(joined_few(documents.select(F.col(key).alias("id"), text), left, "id"), text, words, percent)
+        _full_sets(joined_few(documents.select(F.col(key).alias("id"), text), left.select("id"), "id"), text, words, percent)
         .withColumn("n", F.size("tokens").cast("long")),
         "sets",
     )
@@ -185,7 +185,8 @@ def similar_groups(
         tokens.join(frequency, "token")
         .select("id", "n", "token", F.row_number().over(rarest).alias("place"), shared.alias("shared"))
         .filter(F.col("place") + F.col("n") - F.col("shared") <= _allowed("n", percent))
-        .select("id", "token"),
+        .select("id", "token")
+        .join(left.select("id", F.col("copies").alias("weight")), "id"),
         "rare-tokens",
     )
 
