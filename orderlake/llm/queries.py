@@ -12,6 +12,7 @@ from orderlake.llm.language_id import predict_language, train_language_model
 from orderlake.llm.line_dedup import without_repeated_lines
 from orderlake.llm.mixing import mix_sources, word_count
 from orderlake.llm.similarity_join import similar_groups
+from orderlake.llm.substring_dedup import repeated_strings_removed
 from orderlake.session import spool
 from orderlake.sources.tables import read_table
 
@@ -100,3 +101,16 @@ def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per web page: its article's text and length."""
     pages = main_text(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def repeated_string_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: how many bytes repeat strings of earlier documents, and a digest of the rest."""
+    found = repeated_strings_removed(read_table(spark, tables_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.stop - s.start)
+    return found.select(
+        F.col("id").alias("doc_id"),
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
