@@ -20,12 +20,12 @@ def expected_total(quantity: Column, unit_price: Column) -> Column:
 
 def exact_amount(total: Column, pct: Column) -> Column:
     """Discounted amount, unrounded (exact decimal)."""
-    return total.cast("decimal(20,0)") * (F.lit(100) - pct).cast("decimal(5,0)") / F.lit(100).cast("decimal(5,0)")
+    return total.cast("decimal(20,0)") * (F.lit(100) - pct).cast("decimal(11,0)") / F.lit(100).cast("decimal(5,0)")
 
 
 def to_cents(value: Column) -> Column:
-    """Round half up to cents, as decimal(12,2)."""
-    return F.round(value, 2).cast("decimal(12,2)")
+    """Round half up to cents, as decimal(12,2); NULL beyond its range."""
+    return F.round(value, 2).try_cast("decimal(12,2)")
 
 
 def expected_tax(exact_amt: Column) -> Column:

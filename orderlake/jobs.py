@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from orderlake import schemas
 from orderlake.config import MARKETS
 from orderlake.operators import keys
+from orderlake.operators.identity import identity_groups
 from orderlake.plans import bronze, gold, quality, rates, refresh, reports, silver
 from orderlake.session import scratch_dir
+from orderlake.sinks.rates import read_rates_csv, write_rates_csv
 from orderlake.sources.tables import order_records, read_table
 from orderlake.warehouse import Warehouse
 
@@ -53,8 +55,10 @@ def new_warehouse(spark: SparkSession, name: str) -> Warehouse:
 
 
 def daily_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gap-free daily rates from the trading-day quote histories."""
-    return rates.daily_rates(read_table(spark, tables_dir, "rate_quotes"))
+    """Gap-free daily rates from the trading-day quote histories, also written as one CSV export."""
+    daily = rates.daily_rates(read_table(spark, tables_dir, "rate_quotes"))
+    write_rates_csv(daily, scratch_dir(spark, "rates-csv"))
+    return daily
 
 
 def scan_rate_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,8 +91,6 @@ def rate_table_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sink_rates_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the daily rates as one CSV file and read it back in file order."""
-    from orderlake.sinks.rates import read_rates_csv, write_rates_csv
-
     path = scratch_dir(spark, "rates-export")
     write_rates_csv(daily_rates(spark, tables_dir), path)
     return read_rates_csv(spark, path)
@@ -263,11 +265,7 @@ def silver_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 def union_markets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver rows of the three markets as one set of distinct rows."""
     s = silver.public(silver_frame(spark, tables_dir))
-    per_market = [s.filter(F.col("country") == m.country) for m in MARKETS]
-    combined = per_market[0]
-    for p in per_market[1:]:
-        combined = combined.unionByName(p)
-    return combined.distinct().select("sales_order_key", "order_id", "country", "order_date", "us_total_order_amount")
+    return s.filter(F.col("country").isin([m.country for m in MARKETS])).distinct().select("sales_order_key", "order_id", "country", "order_date", "us_total_order_amount")
 
 
 def _report(fn):
@@ -365,8 +363,6 @@ def warehouse_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer members linked by shared phone or normalised name and address."""
-    from orderlake.operators.identity import identity_groups
-
     members = gold.new_members(gold.DIMENSION_BY_TABLE["customer_dim"], silver_frame(spark, tables_dir), spark.createDataFrame([], schemas.CUSTOMER_DIM), 0)
     return identity_groups(members)
 

@@ -1,11 +1,9 @@
 """Identity groups: connected components of customer members.
 
 Members of one country are linked when they share a phone number, or when
-their normalised names and normalised addresses are both equal. Components
-are found by iterative minimum-label propagation over a bipartite graph of
-members and link values. Each round is two hash aggregations (map-side
-combined, so a phone shared by very many members costs one partial row per
-task), and lineage is cut with a reliable checkpoint every few rounds.
+their normalised names and normalised addresses are both equal. Each member is
+linked to the first one with the same value, so a phone shared by very many
+members costs one link each.
 """
 
 from __future__ import annotations
@@ -18,10 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
-from orderlake.session import checkpoint_root
-
-MAX_ROUNDS = 100
-CHECKPOINT_EVERY = 1
+from orderlake.operators.components import connected_components
+from orderlake.session import spool
 
 
 @pandas_udf(StringType())
@@ -35,6 +31,13 @@ def normalise(c: Column) -> Column:
     return F.lower(F.trim(F.regexp_replace(_nfc(c), r"\s+", " ")))
 
 
+def _links(members: DataFrame, *same: str) -> DataFrame:
+    """Each member with the first one whose ``same`` columns are equal and not NULL."""
+    known = members.dropna(subset=list(same))
+    first = known.groupBy(*same).agg(F.min("customer_id_pk").alias("first"))
+    return known.join(first, list(same)).select("customer_id_pk", "first")
+
+
 def identity_groups(members: DataFrame) -> DataFrame:
     """One row per member with ``group_key`` and ``group_size`` of its component.
 
@@ -42,56 +45,15 @@ def identity_groups(members: DataFrame) -> DataFrame:
     shipping_address and country. ``group_key`` is the least, by code point,
     of normalised name and address joined by ``|`` over the component.
     """
-    checkpoint_root(members.sparkSession)
-    m = members.select(
-        "customer_id_pk",
-        "customer_name",
-        "phone_number",
-        "shipping_address",
-        "country",
-        normalise(F.col("customer_name")).alias("_n"),
-        normalise(F.col("shipping_address")).alias("_a"),
-    ).withColumn("_text", F.concat(F.coalesce("_n", F.lit("")), F.lit("|"), F.coalesce("_a", F.lit(""))))
-    m = m.checkpoint()
-
-    by_phone = m.filter(F.col("phone_number").isNotNull()).select(
-        "customer_id_pk", F.concat(F.lit("p"), F.col("country"), F.lit("\u0001"), F.col("phone_number")).alias("link")
+    m = members.select("customer_id_pk", "customer_name", "phone_number", "shipping_address", "country")
+    m = spool(m.withColumn("_n", normalise(F.col("customer_name"))).withColumn("_a", normalise(F.col("shipping_address"))), "members")
+    links = _links(m, "country", "phone_number").unionByName(_links(m, "country", "_n", "_a"))
+    groups = connected_components(links, "customer_id_pk", "first")
+    grouped = m.join(groups, F.col("customer_id_pk") == F.col("node"), "left").withColumn(
+        "component", F.coalesce("component", "customer_id_pk")
     )
-    by_text = m.filter(F.col("_n").isNotNull() & F.col("_a").isNotNull()).select(
-        "customer_id_pk", F.concat(F.lit("t"), F.col("country"), F.lit("\u0001"), F.col("_text")).alias("link")
-    )
-    edges = by_phone.unionByName(by_text).checkpoint()
-
-    # A label orders by the member's text, then its key, so components with
-    # equal smallest text stay apart.
-    labels = m.select("customer_id_pk", F.struct(F.col("_text").alias("t"), F.col("customer_id_pk").alias("k")).alias("label"))
-    for round_ in range(1, MAX_ROUNDS + 1):
-        per_link = edges.join(labels, "customer_id_pk").groupBy("link").agg(F.min("label").alias("label"))
-        offered = edges.join(per_link, "link").select("customer_id_pk", "label")
-        updated = (
-            labels.unionByName(offered).groupBy("customer_id_pk").agg(F.min("label").alias("label"))
-        )
-        if round_ % CHECKPOINT_EVERY == 0:
-            updated = updated.checkpoint()
-        changed = updated.join(labels.withColumnRenamed("label", "_old"), "customer_id_pk").filter(
-            F.col("label") != F.col("_old")
-        )
-        labels = updated
-        if changed.isEmpty():
-            break
-    else:
-        raise RuntimeError("identity groups did not converge")
-
-    sized = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return (
-        m.join(labels, "customer_id_pk")
-        .join(sized, "label")
-        .select(
-            "customer_name",
-            "phone_number",
-            "shipping_address",
-            "country",
-            F.col("label.t").alias("group_key"),
-            "group_size",
-        )
+    text = F.concat(F.coalesce("_n", F.lit("")), F.lit("|"), F.coalesce("_a", F.lit("")))
+    sized = grouped.groupBy("component").agg(F.min(text).alias("group_key"), F.count(F.lit(1)).alias("group_size"))
+    return grouped.join(sized, "component").select(
+        "customer_name", "phone_number", "shipping_address", "country", "group_key", "group_size"
     )

@@ -1,65 +1,19 @@
-"""Latest version per group, keeping ties.
-
-A window ``rank() over (partition by key order by version desc)`` would send
-every row of a key to one task; a key that holds a large share of the rows
-(NULL order ids, a junk id) would then run on a single core. Instead the
-latest version per key is found with a hash aggregate, which combines
-map-side, and joined back. The NULL key is handled apart: its per-market
-maxima are a handful of rows and are broadcast, so the NULL group is never
-shuffled to one place. Hot non-NULL keys are split by adaptive skew-join
-handling.
-"""
+"""Latest version per group, keeping ties."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.operators.joins import null_safe_on
-
 
-def keep_latest(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    nullable_col: str,
-    version_col: str,
-) -> DataFrame:
-    """Rows whose ``version_col`` equals the greatest of their group; ties all stay.
+def keep_latest(df: DataFrame, group_cols: Sequence[str], version_col: str) -> DataFrame:
+    """Rows whose ``version_col`` is the greatest of their group; ties all stay.
 
-    ``group_cols`` define the group and must include ``nullable_col``; rows
-    with NULL in ``nullable_col`` form one group per value of the other
-    columns. The other group columns must have few distinct values (markets),
-    at most ``fixed_cols_bound``; they are broadcast for the NULL group.
+    NULL is a group value like any other. The input is read once. Spark applies
+    ``rank = 1`` to each task's rows before the shuffle, so of a group that holds
+    a large share of all rows only the newest ones of each task move.
     """
-    others = [c for c in group_cols if c != nullable_col]
-    latest = "_latest_version"
-
-    keyed = df.filter(F.col(nullable_col).isNotNull())
-    maxima = keyed.groupBy(*group_cols).agg(F.max(version_col).alias(latest))
-    m = maxima.select(*[F.col(c).alias(f"_g_{c}") for c in group_cols], F.col(latest))
-    cond = F.lit(True)
-    for c in group_cols:
-        cond = cond & keyed[c].eqNullSafe(m[f"_g_{c}"])
-    keyed_latest = (
-        keyed.join(m, cond, "inner")
-        .filter(F.col(version_col).eqNullSafe(F.col(latest)))
-        .drop(latest, *[f"_g_{c}" for c in group_cols])
-    )
-
-    nulls = df.filter(F.col(nullable_col).isNull())
-    null_max = nulls.groupBy(*others).agg(F.max(version_col).alias(latest))
-    nm = F.broadcast(null_max.select(*[F.col(c).alias(f"_g_{c}") for c in others], F.col(latest)))
-    cond_n = F.lit(True)
-    for c in others:
-        cond_n = cond_n & nulls[c].eqNullSafe(nm[f"_g_{c}"])
-    null_latest = (
-        nulls.join(nm, cond_n, "inner")
-        .filter(F.col(version_col).eqNullSafe(F.col(latest)))
-        .drop(latest, *[f"_g_{c}" for c in others])
-    )
-    return keyed_latest.unionByName(null_latest)
-
-
-__all__ = ["keep_latest", "null_safe_on"]
+    newest_first = Window.partitionBy(*group_cols).orderBy(F.col(version_col).desc())
+    return df.withColumn("_rank", F.rank().over(newest_first)).filter("_rank = 1").drop("_rank")

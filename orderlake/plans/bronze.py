@@ -19,6 +19,7 @@ from orderlake import schemas
 from orderlake.config import CHECKED_FIELDS, MARKET_BY_COUNTRY
 from orderlake.functions.casts import CONVERSIONS, first_failure, iso_date, money, whole_number
 from orderlake.operators import keys
+from orderlake.sources.landing import CORRUPT
 from orderlake.warehouse import Warehouse
 
 
@@ -31,8 +32,15 @@ def market(country: str):
 
 
 def with_failure(raw: DataFrame) -> DataFrame:
-    """Adds ``_failed_field``: the first checked field that does not convert, else NULL."""
-    return raw.withColumn("_failed_field", first_failure(CHECKED_FIELDS))
+    """Adds ``_failed_field``: the first checked field that does not convert, else NULL.
+
+    A record that its file reader could not parse fails as a whole, under the
+    name of the column that holds its text.
+    """
+    failed = first_failure(CHECKED_FIELDS)
+    if CORRUPT in raw.columns:
+        failed = F.when(F.col(CORRUPT).isNotNull(), CORRUPT).otherwise(failed)
+    return raw.withColumn("_failed_field", failed)
 
 
 def checked_source() -> F.Column:
@@ -79,7 +87,7 @@ def rejects(raw: DataFrame) -> DataFrame:
     """Records that do not convert: lineage, the first failing field and its raw text."""
     failed = with_failure(raw).filter(F.col("_failed_field").isNotNull())
     raw_value = F.lit(None).cast("string")
-    for name in CHECKED_FIELDS:
+    for name in [c for c in (*CHECKED_FIELDS, CORRUPT) if c in raw.columns]:
         raw_value = F.when(F.col("_failed_field") == name, F.col(name)).otherwise(raw_value)
     return failed.select(
         "file_path",
@@ -131,7 +139,9 @@ def load_market(wh: Warehouse, raw: DataFrame, country: str, batch_id: int | Non
     """Append one market's new records to bronze, set rejects aside, log the files.
 
     ``raw`` holds that market's raw records. Files already in the warehouse
-    load log are skipped, so running the load again adds nothing.
+    load log are skipped, so running the load again adds nothing. The log is
+    written last; a load that broke off before is completed by running it again,
+    because each table then takes only files that it has no rows of.
     """
     market(country)
     log = wh.read("load_log")
@@ -145,8 +155,10 @@ def load_market(wh: Warehouse, raw: DataFrame, country: str, batch_id: int | Non
     start = keys.max_key(wh.read("bronze"), "sales_order_key")
     # Rows are counted while they are written, not by re-reading the tables.
     written, set_aside = Observation("accepted"), Observation("rejected")
-    wh.append(accepted(fresh, country, start).observe(written, F.count(F.lit(1)).alias("n")), "bronze")
-    wh.append(rejects(fresh).observe(set_aside, F.count(F.lit(1)).alias("n")), "bronze_rejects")
+    stored = wh.read("bronze").filter(F.col("country") == country).select(F.col("_metadata_file_name").alias("file_path"))
+    wh.append(accepted(unloaded(fresh, stored), country, start).observe(written, F.count(F.lit(1)).alias("n")), "bronze")
+    set_aside_before = wh.read("bronze_rejects").filter(F.col("source") == country)
+    wh.append(rejects(unloaded(fresh, set_aside_before)).observe(set_aside, F.count(F.lit(1)).alias("n")), "bronze_rejects")
     n_accepted, n_rejected = written.get["n"], set_aside.get["n"]
     if batch_id is None:
         batch_id = keys.max_key(log, "batch_id") + 1

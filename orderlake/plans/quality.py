@@ -121,7 +121,7 @@ def status_regressions(bronze_rows: DataFrame) -> DataFrame:
     )
     regressed = per_order.filter(F.col("settled_at") < F.col("latest_at"))
     latest_status = (
-        keep_latest(keyed, ["country", "order_id"], "order_id", "_metadata_last_modified")
+        keep_latest(keyed, ["country", "order_id"], "_metadata_last_modified")
         .join(regressed.select("country", "order_id"), ["country", "order_id"], "left_semi")
         .groupBy("country", "order_id")
         .agg(F.min("payment_status").alias("latest_payment_status"))
@@ -134,7 +134,7 @@ def status_regressions(bronze_rows: DataFrame) -> DataFrame:
 def order_status_funnel(bronze_rows: DataFrame) -> DataFrame:
     """Rows and orders per current payment and shipping status, latest version of each order."""
     keyed = bronze_rows.filter(F.col("order_id").isNotNull())
-    latest = keep_latest(keyed, ["country", "order_id"], "order_id", "_metadata_last_modified")
+    latest = keep_latest(keyed, ["country", "order_id"], "_metadata_last_modified")
     return latest.groupBy("country", "payment_status", "shipping_status").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("order_id").alias("orders")
     )
@@ -171,7 +171,7 @@ def market_table(records: DataFrame) -> DataFrame:
 
 def latest_records(records: DataFrame) -> DataFrame:
     """Records from each order's newest file per market; ties all stay."""
-    return keep_latest(records, ["source", "order_id"], "order_id", "file_modified").select(
+    return keep_latest(records, ["source", "order_id"], "file_modified").select(
         "file_path", "file_row_number", "source", "order_id", "file_modified"
     )
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlake.config import MARKETS
 from orderlake.plans import bronze, gold, rates, silver
+from orderlake.sources.landing import read_orders
 from orderlake.warehouse import Warehouse
 
 LAYER_TABLES = (
@@ -45,10 +46,23 @@ def load_rates(wh: Warehouse, rate_sheet: DataFrame) -> int:
 
 
 def load_bronze(wh: Warehouse, raw: DataFrame) -> list[bronze.LoadReport]:
-    """Load each market's new records, in market order."""
+    """Load each market's new records, in market order; a record of an unknown market stops the load before it begins."""
+    known = F.coalesce(F.col("source").isin([m.country for m in MARKETS]), F.lit(False))
+    stray = raw.filter(~known).select("source", "file_path").first()
+    if stray:
+        raise ValueError(f"unknown market {stray.source!r} in {stray.file_path}")
     return [bronze.load_market(wh, bronze.records_of(raw, m.country), m.country) for m in MARKETS]
 
 
+def load_landed(wh: Warehouse, root: str, country: str) -> bronze.LoadReport:
+    """Load a market's landed order files under ``root`` into bronze.
+
+    Records with too few or too many fields and files that do not parse are set
+    aside like values that do not convert.
+    """
+    return bronze.load_market(wh, read_orders(wh.spark, root, country), country)
+
+
 def build_silver(wh: Warehouse) -> DataFrame:
     """Recompute silver from bronze and rates and overwrite it; returns per-market counts."""
     b = wh.read("bronze")
@@ -74,16 +88,22 @@ def table_counts(wh: Warehouse, tables) -> DataFrame:
 def merge_batch(wh: Warehouse, batch_raw: DataFrame) -> None:
     """Load a new batch of records into bronze and merge it into silver.
 
+    Silver takes all bronze rows with keys above its own, so a merge that broke
+    off after the load is made good by the next one, and merging a batch again
+    changes nothing.
+
     Only the countries the batch touches are rewritten. The merged rows are
     staged before they replace the silver partitions, because an overwrite
     must not read from its own target.
     """
-    known = wh.read("bronze").select(F.max("sales_order_key").alias("m")).first()["m"] or 0
     load_bronze(wh, batch_raw)
-    new_rows = wh.read("bronze").filter(F.col("sales_order_key") > F.lit(known))
     current = wh.read("silver")
+    known = current.select(F.max("sales_order_key").alias("m")).first()["m"] or 0
+    new_rows = wh.read("bronze").filter(F.col("sales_order_key") > F.lit(known))
+    if new_rows.filter(silver.is_settled()).isEmpty():
+        return
     merged = silver.upsert(current, new_rows, wh.read("rates"))
     touched = new_rows.filter(silver.is_settled()).select("country").distinct()
     staged = f"{wh.root}/_staging/silver-{uuid.uuid4().hex[:8]}"
-    merged.join(F.broadcast(touched), "country", "left_semi").write.partitionBy("country").parquet(staged)
-    wh.overwrite_partitions(wh.spark.read.parquet(staged), "silver")
+    merged.join(F.broadcast(touched), "country", "left_semi").write.parquet(staged)
+    wh.overwrite_partitions(wh.spark.read.schema(merged.schema).parquet(staged), "silver")

@@ -89,7 +89,7 @@ def payment_mix(silver: DataFrame) -> DataFrame:
 
 
 def monthly_market_share(silver: DataFrame) -> DataFrame:
-    """Each market's share of the month's dollar revenue."""
+    """Each market's share of the month's dollar revenue; NULL in a month without revenue."""
     per_month = (
         silver.filter(F.col("order_date").isNotNull() & F.col("us_total_order_amount").isNotNull())
         .groupBy(F.trunc("order_date", "month").alias("month"), "country")
@@ -97,7 +97,7 @@ def monthly_market_share(silver: DataFrame) -> DataFrame:
     )
     w = Window.partitionBy("month")
     return per_month.withColumn(
-        "share", (F.col("revenue_usd") / F.sum("revenue_usd").over(w)).cast("double")
+        "share", F.try_divide("revenue_usd", F.sum("revenue_usd").over(w)).cast("double")
     )
 
 

@@ -69,7 +69,7 @@ def with_rates(bronze: DataFrame, rates: DataFrame) -> DataFrame:
 
 def latest_settled(bronze: DataFrame) -> DataFrame:
     """Settled rows that carry their order's newest version (ties kept)."""
-    return keep_latest(settled(bronze), ["country", "order_id"], "order_id", VERSION)
+    return keep_latest(settled(bronze), ["country", "order_id"], VERSION)
 
 
 def silver_rows(bronze: DataFrame, rates: DataFrame) -> DataFrame:
@@ -135,4 +135,4 @@ def upsert(silver: DataFrame, batch_bronze: DataFrame, rates: DataFrame) -> Data
     incoming = silver_rows(batch_bronze, rates)
     fresh = incoming.join(silver.select("sales_order_key"), "sales_order_key", "left_anti")
     combined = silver.unionByName(fresh)
-    return keep_latest(combined, ["country", "order_id"], "order_id", VERSION)
+    return keep_latest(combined, ["country", "order_id"], VERSION)

@@ -53,6 +53,9 @@ def write_csv_orders(records: DataFrame, root: str, country: str = "CHN") -> Non
         .partitionBy("source", "format", "date")
         .option("header", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("emptyValue", "")
         .option("encoding", "UTF-8")
         .csv(root)
     )

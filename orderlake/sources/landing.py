@@ -106,7 +106,7 @@ def read_json_orders(spark: SparkSession, root: str, country: str = "FR") -> Dat
     Each file is read whole and parsed as ``array<map<string,string>>``, so
     numbers keep their written text and a missing key is NULL. A file that is
     not a complete array gives one record with NULL fields and its text in
-    ``_corrupt_record``.
+    ``_corrupt_record``; an empty array or file gives none.
     """
     text = (
         spark.read.option("recursiveFileLookup", True)
@@ -114,7 +114,9 @@ def read_json_orders(spark: SparkSession, root: str, country: str = "FR") -> Dat
         .text(f"{root.rstrip('/')}/{prefix(country)}", wholetext=True)
         .select(*_lineage(root), F.col("value"))
     )
-    parsed = text.select("*", F.posexplode_outer(F.from_json("value", "array<map<string,string>>")).alias("pos", "rec"))
+    records = text.withColumn("records", F.from_json("value", "array<map<string,string>>"))
+    records = records.filter((F.trim("value") != "") & (F.col("records").isNull() | (F.size("records") > 0)))
+    parsed = records.select("*", F.posexplode_outer("records").alias("pos", "rec"))
     return parsed.select(
         "file_path",
         F.coalesce(F.col("pos") + 1, F.lit(1)).cast("bigint").alias("file_row_number"),
