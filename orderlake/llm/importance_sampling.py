@@ -46,17 +46,21 @@ def _bucket_lists(df: DataFrame, text: str) -> DataFrame:
     return df.select("target", text).mapInArrow(run, "target int, buckets array<int>")
 
 
-def fit_log_ratios(labelled: DataFrame, key: str = "doc_id", text: str = "text", sample_rows: int = SAMPLE_ROWS) -> np.ndarray:
+def fit_log_ratios(
+    documents: DataFrame, marks: DataFrame, key: str = "doc_id", text: str = "text", sample_rows: int = SAMPLE_ROWS
+) -> np.ndarray:
     """Per bucket, how much rarer it is among targets than among all labelled texts, as a log ratio of 0 or less.
 
-    ``labelled`` has the boolean column ``target``. At most ``sample_rows``
-    documents count, drawn by a hash of their text, and equal texts count once.
+    ``marks`` has ``key`` and the boolean ``target``. At most ``sample_rows``
+    of its rows count, drawn by a hash of ``key``, and equal texts count once.
     Without targets all ratios are 0.
     """
-    known = labelled.filter(F.col("target").isNotNull() & F.col(text).isNotNull())
-    # Bounded by sample_rows, so the keys can be sent to every task.
-    drawn = known.groupBy(F.xxhash64(text).alias("h")).agg(F.min(key).alias(key)).orderBy("h").limit(sample_rows)
-    sample = known.join(F.broadcast(drawn.select(key)), key, "left_semi").withColumn("target", F.col("target").cast("int"))
+    # Both tables are bounded by sample_rows, so they can be sent to every task and texts stay where they are.
+    drawn = marks.filter(F.col("target").isNotNull()).orderBy(F.xxhash64(key), key).limit(sample_rows)
+    known = documents.select(key, text).filter(F.col(text).isNotNull()).join(F.broadcast(drawn), key)
+    different = known.groupBy(F.xxhash64(text)).agg(F.min(F.struct(key, F.col("target").cast("int").alias("target"))).alias("d"))
+    different = spool(different.select(f"d.{key}", "d.target"), "labelled")
+    sample = documents.select(key, text).join(F.broadcast(different), key)
     lists = spool(_bucket_lists(sample, text), "buckets")
     texts = lists.agg(F.count(F.lit(1)).alias("all"), F.sum("target").alias("target")).first()
     ratios = np.zeros(1 << BUCKET_BITS)
@@ -135,8 +139,7 @@ def resample(
     everything is kept.
     """
     marks = labels.select(F.col(key), F.expr(target).alias("target"))
-    labelled = documents.select(key, text).join(marks, key)
-    ratios = fit_log_ratios(labelled, key, text)
+    ratios = fit_log_ratios(documents, marks, key, text)
     weights = spool(documents.select(key, text_weight(text, ratios).alias("weight")), "weights")
     cut = weights.join(marks.filter("target"), key, "left_semi").agg(F.percentile_approx("weight", LOST_TARGETS, 100_000)).first()[0]
     cut = -1e-6 if cut is None else min(cut, -1e-6)
