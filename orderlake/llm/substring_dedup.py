@@ -97,7 +97,7 @@ def repeated_strings_removed(
         keys, least = string_keys(data, length)[firsts], ids[own[firsts]]
         order = np.argsort(keys)
         keys, least = keys[order], least[order]
-        cuts = np.searchsorted(keys, np.arange(1, shards, dtype=np.uint64) * np.uint64((1 << 64) // shards))
+        cuts = np.searchsorted(keys, np.array([(i << 64) // shards for i in range(1, shards)], np.uint64))
         parts = [(i, k, d) for i, (k, d) in enumerate(zip(np.split(keys, cuts), np.split(least, cuts))) if len(k)]
         return pa.table(
             {

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from orderlake.llm.substring_dedup import repeated_strings_removed
 
 
@@ -19,14 +21,15 @@ def expected(rows, length):
     return out
 
 
-def test_matches_search(spark):
+@pytest.mark.parametrize("shard_bytes", [4000, 1 << 22])
+def test_matches_search(spark, shard_bytes):
     # Made-up texts from shared pieces, with repeats inside a text, non-ASCII letters and odd rows.
     rng = random.Random(2)
     pieces = ["".join(rng.choice("abcé ") for _ in range(rng.randrange(10, 90))) for _ in range(30)]
     rows = [(i * 3 - 50, "".join(rng.choice(pieces) for _ in range(rng.randrange(1, 7)))) for i in range(150)]
     rows += [(900, None), (901, ""), (902, "x" * 400), (903, "x" * 49), (904, "x" * 50), (905, rows[4][1]), (906, "\0" * 60)]
     df = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, shard int")
-    got = repeated_strings_removed(df.repartition(3), shard_bytes=4000).collect()
+    got = repeated_strings_removed(df.repartition(3), shard_bytes=shard_bytes).collect()
     assert len(got) == len(rows)
     found = {r.id: (r.n_bytes, sum(s.stop - s.start for s in r.spans), len(r.spans), bytes(r.kept)) for r in got}
     assert found == expected(rows, 50)
