@@ -95,6 +95,7 @@ def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text"
         "signed-lines",
     )
     marks = signed.select("id", F.explode("bands").alias("token")).groupBy("token", "id").agg(F.count(F.lit(1)).alias("weight"))
+    marks = marks.withColumn("about", F.lit(0))
 
     def verify(pairs: DataFrame) -> DataFrame:
         pairs = spool(pairs, "line-pairs")

@@ -43,7 +43,9 @@ def joined_few(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
     return rows.withColumn("_bucket", bucket).join(used, "_bucket", "left_semi").drop("_bucket").join(keys, on)
 
 
-def linked_groups(marks: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def linked_groups(
+    marks: DataFrame, verify: Callable[[DataFrame], DataFrame], fit: Callable[[Column, Column], Column] = lambda x, y: F.lit(True)
+) -> DataFrame:
     """Connected components (``node``, ``component``) of the rows that ``verify`` links.
 
     ``marks`` has distinct rows of ``token`` and ``id``, and ``weight``, how often
@@ -51,17 +53,23 @@ def linked_groups(marks: DataFrame, verify: Callable[[DataFrame], DataFrame]) ->
     row of a mark, which edited copies are likely to stem from. ``verify`` takes pairs
     (``a``, ``b``) and returns those that are links. Rows without a link do not
     appear; a component is named by its smallest ``id``.
+
+    ``about`` is a column of ``marks`` that ``fit`` compares: two rows are candidates
+    only through a mark where ``fit`` of their two values holds. Every link must
+    have such a mark.
     """
     marks = marks.repartition("token")
-    hub = marks.groupBy("token").agg(F.max(F.struct("weight", "id")).alias("most"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    marks = spool(marks.join(hub.select("token", F.col("most.id").alias("hub")), "token"), "shared-marks")
-    near = _pairs(marks.filter("hub <> id"), "hub", "id")
-    marks = marks.select("token", "id")
+    most = F.max(F.struct("weight", "id", "about")).alias("most")
+    hub = marks.groupBy("token").agg(most, F.count(F.lit(1)).alias("n")).filter("n > 1")
+    hub = hub.select("token", F.col("most.id").alias("hub"), F.col("most.about").alias("hub_about"))
+    marks = spool(marks.join(hub, "token"), "shared-marks")
+    near = _pairs(marks.filter("hub <> id").filter(fit(F.col("hub_about"), F.col("about"))), "hub", "id")
+    marks = marks.select("token", "id", "about")
     links, left = spool(verify(near), "near-links"), None
     for draw in count(1):
         grouped = spool(
             marks.join(connected_components(links, "a", "b"), F.col("id") == F.col("node"), "left").select(
-                "token", "id", F.coalesce("component", "id").alias("component")
+                "token", "id", "about", F.coalesce("component", "id").alias("component")
             ),
             "grouped-marks",
         )
@@ -75,11 +83,13 @@ def linked_groups(marks: DataFrame, verify: Callable[[DataFrame], DataFrame]) ->
         drawn = (
             grouped.join(main.select("token", F.col("main").alias("component")), ["token", "component"])
             .groupBy("token")
-            .agg(F.min_by("id", F.xxhash64("id", F.lit(draw))).alias("other"))
+            .agg(F.min_by(F.struct("id", "about"), F.xxhash64("id", F.lit(draw))).alias("drawn"))
         )
-        links = spool(links.unionByName(verify(_pairs(x.join(drawn, "token"), "id", "other"))), "links")
+        again = x.join(drawn, "token").filter(fit(F.col("about"), F.col("drawn.about")))
+        links = spool(links.unionByName(verify(_pairs(again, "id", "drawn.id"))), "links")
     x, y = x.alias("x"), grouped.alias("y")
-    across = _pairs(x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.component") != F.col("y.component"))), "x.id", "y.id")
+    apart = (F.col("x.token") == F.col("y.token")) & (F.col("x.component") != F.col("y.component"))
+    across = _pairs(x.join(y, apart & fit(F.col("x.about"), F.col("y.about"))), "x.id", "y.id")
     return connected_components(links.unionByName(verify(across.join(near, ["a", "b"], "left_anti"))), "a", "b")
 
 

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -125,6 +125,20 @@ def _allowed(n: str | Column, percent: int) -> Column:
     return n - F.ceil(n * percent / F.lit(100)) + 1
 
 
+def _fit(percent: int) -> Callable[[Column, Column], Column]:
+    """Whether a token's places in two sets allow it to be the first that similar sets share.
+
+    As many tokens as the similarity asks for must follow it in both; this rules
+    out most pairs of edited copies that are a little less alike than asked.
+    """
+
+    def fit(x: Column, y: Column) -> Column:
+        shared = F.ceil((x.n + y.n) * percent / F.lit(100 + percent))
+        return (x.place + shared <= x.n + 1) & (y.place + shared <= y.n + 1)
+
+    return fit
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sets are as similar as asked; prefixes under the hash orders are compared first."""
     a = sets.select(F.col("id").alias("a"), *[F.col(c).alias(f"a_{c}") for c in ("n", "tokens", "last")])
@@ -183,14 +197,14 @@ def similar_groups(
     shared = F.count(F.lit(1)).over(Window.partitionBy("id"))
     marks = spool(
         tokens.join(frequency, "token")
-        .select("id", "n", "token", F.row_number().over(rarest).alias("place"), shared.alias("shared"))
-        .filter(F.col("place") + F.col("n") - F.col("shared") <= _allowed("n", percent))
-        .select("id", "token")
+        .select("id", "n", "token", (F.row_number().over(rarest) + F.col("n") - shared).alias("place"))
+        .filter(F.col("place") <= _allowed("n", percent))
+        .select("id", "token", F.struct("n", "place").alias("about"))
         .join(left.select("id", F.col("copies").alias("weight")), "id"),
         "rare-tokens",
     )
 
-    groups = linked_groups(marks, lambda pairs: _verified(pairs, sets, percent))
+    groups = linked_groups(marks, lambda pairs: _verified(pairs, sets, percent), _fit(percent))
     return member.join(groups, F.col("same") == F.col("node"), "left").select(
         F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "same").alias("component_id")
     )
