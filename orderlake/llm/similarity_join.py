@@ -183,7 +183,7 @@ def similar_groups(
     first = first.repartition("token")
     common = first.groupBy("token").agg(F.count(F.lit(1)).alias("df")).filter("df > 1").select("token")
     left = first.join(common, "token").groupBy("id").agg(F.count(F.lit(1)).alias("shared"), F.first("least").alias("least"))
-    left = spool(left.filter("shared >= least").select("id").join(member.select("id", "copies"), "id"), "candidates")
+    left = spool(left.filter("shared >= least").select("id").join(member.select("id", "n", "copies"), "id"), "candidates")
     sets = spool(
         _full_sets(joined_few(documents.select(F.col(key).alias("id"), text), left.select("id"), "id"), text, words, percent)
         .withColumn("n", F.size("tokens").cast("long")),
@@ -191,16 +191,17 @@ def similar_groups(
     )
 
     # Order 2. Tokens of a single document come first of all and need no rows: they only shorten the prefix.
-    tokens = sets.select("id", "n", F.explode("tokens").alias("token")).repartition("token")
+    tokens = sets.select("id", F.explode("tokens").alias("token")).repartition("token")
     frequency = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("df")).filter("df > 1")
     rarest = Window.partitionBy("id").orderBy("df", "token")
     shared = F.count(F.lit(1)).over(Window.partitionBy("id"))
     marks = spool(
         tokens.join(frequency, "token")
-        .select("id", "n", "token", (F.row_number().over(rarest) + F.col("n") - shared).alias("place"))
+        .select("id", "token", (F.row_number().over(rarest) - shared).alias("from_end"))
+        .join(left.select("id", "n", F.col("copies").alias("weight")), "id")
+        .withColumn("place", F.col("n") + F.col("from_end"))
         .filter(F.col("place") <= _allowed("n", percent))
-        .select("id", "token", F.struct("n", "place").alias("about"))
-        .join(left.select("id", F.col("copies").alias("weight")), "id"),
+        .select("id", "token", F.struct("n", "place").alias("about"), "weight"),
         "rare-tokens",
     )
 

@@ -1,13 +1,19 @@
 """Removing long byte strings that an earlier document already has.
 
-Documents are dealt to shards. Each shard orders all its suffixes by their first
-``length`` bytes by prefix doubling: the order by 8 bytes gives ranks, and two
-ranks side by side give the order by twice as many (Larsson and Sadakane, "Faster
-Suffix Sorting", 2007). Suffixes of equal final rank share the whole string.
-Every distinct string goes once per shard, as a 64-bit key with the smallest
-document that has it, into a sorted list; lists of all shards are cut by key
-ranges and merged range by range with binary searches. Each shard then looks up
-its own strings in what the merge returns.
+Documents are dealt to shards, and what shards tell each other is kept small. In
+each string of ``length`` bytes, the 16 bytes with the smallest hash are its
+anchor; neighbouring strings mostly have the same one and form a run. Equal
+strings have equal anchors, wherever they are.
+
+1. Each shard sends every distinct run once, as a hash with the smallest document
+   that has it. Runs meet by ranges of anchors. One that an earlier document has
+   too is settled as a whole.
+2. Where different runs share an anchor, which is mostly at the edges of repeats,
+   their bytes are sent. Their suffixes are put in order by prefix doubling: the
+   order by 8 bytes gives ranks, and two ranks side by side give the order by twice
+   as many (Larsson and Sadakane, "Faster Suffix Sorting", 2007). Suffixes of equal
+   rank share the whole string.
+3. Each shard looks its runs up in the sorted answers by binary search.
 """
 
 from __future__ import annotations
@@ -18,19 +24,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.hashing import mix, text_bytes
-from orderlake.session import spool
 
 LENGTH = 50  # bytes that must agree
 SHARD_BYTES = 4 << 20
+_AT_ONCE = 1 << 18
+_ANCHOR = 16
+_SHARDS_A_RANGE = 4
+_ANSWER = "shard int, runs binary, least binary, masks binary"
 
 
 def _words(data: np.ndarray) -> np.ndarray:
     """The 8 bytes from each position as one number; zeros follow the end."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    out = np.zeros(len(data), np.uint64)
-    for k in range(8):
-        out = out << np.uint64(8) | padded[k : k + len(data)]
-    return out
+    return np.ndarray(len(data), ">u8", padded, strides=(1,)).astype(np.uint64)
 
 
 def _ranks(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -51,25 +57,96 @@ def string_ranks(data: np.ndarray, length: int) -> np.ndarray:
     return ranks[:n]
 
 
-def string_keys(data: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit hash of the ``length``-byte string at each position where one fits."""
-    n = len(data) - length + 1
-    if n <= 0:
-        return np.empty(0, np.uint64)
-    words = mix(_words(data))
-    out = np.zeros(n, np.uint64)
-    for at in [*range(0, length - 7, 8), length - 8]:
-        out = (out ^ words[at : at + n]) * np.uint64(0xD6E8FEB86659FD93)
-        out ^= out >> np.uint64(32)
-    return mix(out)
-
-
 def _positions(offsets: np.ndarray, length: int, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Of ``n`` positions: the text each lies in, and those whose string ends in the same text."""
     own = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:n]
     return own, np.flatnonzero(np.arange(n) + length <= offsets[own + 1])
 
 
+def _keys(words: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of the ``length``-byte string at each of the positions."""
+    out = np.zeros(len(at), np.uint64)
+    for step in [*range(0, length - 7, 8), length - 8]:
+        out = mix(out + words[at + step]) * np.uint64(0xD6E8FEB86659FD93)
+    return out
+
+
+def _runs_at_once(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Runs of strings with one anchor: its hash, the run's hash, first and last string, and text.
+
+    A run has no more strings than an anchor can serve, so its first and last
+    string cover all its bytes.
+    """
+    n, most = len(data) - length + 1, length - _ANCHOR + 1
+    own, whole = _positions(offsets, length, max(n, 0))
+    if not len(whole):
+        return tuple(np.empty(0, kind) for kind in (np.uint64, np.uint64, np.int64, np.int64, np.int64))
+    words = _words(data)
+    least, reach = mix(mix(words[:-8]) + words[8:])[: len(data) - _ANCHOR + 1], 1
+    while reach < most:
+        step = min(reach, most - reach)
+        least, reach = np.minimum(least[:-step], least[step:]), reach + step
+    anchors, own = least[whole], own[whole]
+    new = np.ones(len(whole), bool)
+    new[1:] = (anchors[1:] != anchors[:-1]) | (own[1:] != own[:-1])
+    begin = np.flatnonzero(new)
+    new[(np.arange(len(whole)) - np.repeat(begin, np.diff(np.append(begin, len(whole))))) % most == 0] = True
+    begin = np.flatnonzero(new)
+    first, last = whole[begin], whole[np.append(begin[1:], len(whole)) - 1]
+    spread = (last - first).astype(np.uint64)
+    return anchors[begin], mix(_keys(words, first, length) + mix(_keys(words, last, length) + spread)), first, last, own[begin]
+
+
+def _runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """:func:`_runs_at_once` over a few texts at a time, as it needs some hundred bytes for each of theirs."""
+    parts, i = [_runs_at_once(data[:0], offsets[:1], length)], 0
+    while i < len(offsets) - 1:
+        j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + _AT_ONCE, "right")) - 1)
+        start = offsets[i]
+        anchors, runs, first, last, own = _runs_at_once(data[start : offsets[j]], offsets[i : j + 1] - start, length)
+        parts.append((anchors, runs, first + start, last + start, own + i))
+        i = j
+    return tuple(np.concatenate(column) for column in zip(*parts))
+
+
+def _first_of(*keys: np.ndarray) -> np.ndarray:
+    """Positions of the first row of each distinct value of all keys but the last, by which rows are ordered."""
+    order = np.lexsort(keys[::-1])
+    new = np.zeros(len(order), bool)
+    new[:1] = True
+    for key in keys[:-1]:
+        new[1:] |= key[order][1:] != key[order][:-1]
+    return order[new]
+
+
+def _joined(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of a column of packed arrays, and the row that each is from."""
+    parts = [np.frombuffer(b, kind) for b in column.to_pylist()]
+    return np.concatenate([np.empty(0, kind), *parts]), np.repeat(np.arange(len(parts)), [len(p) for p in parts])
+
+
+def _dealt(to: np.ndarray, columns: dict[str, np.ndarray], **same: int) -> dict[str, list]:
+    """A row for each value of ``to``, with its part of each column packed."""
+    order = np.argsort(to, kind="stable")
+    values, starts = np.unique(to[order], return_index=True)
+    out = {name: [part.tobytes() for part in np.split(column[order], starts[1:])][: len(values)] for name, column in columns.items()}
+    return {"to": values.tolist()} | {name: [value] * len(values) for name, value in same.items()} | out
+
+
+def _table(rows: dict[str, list], first: str) -> pa.Table:
+    kinds = {name: pa.int32() if name in ("to", "shard") else pa.binary() for name in rows}
+    return pa.table({first if name == "to" else name: pa.array(values, kinds[name]) for name, values in rows.items()})
+
+
+def _found(keys: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each asked value is among the keys, and whether it is there at all."""
+    if not len(keys):
+        return np.zeros(len(asked), np.int64), np.zeros(len(asked), bool)
+    order = np.argsort(keys)
+    at = order[np.minimum(np.searchsorted(keys, asked, sorter=order), len(keys) - 1)]
+    return at, keys[at] == asked
+
+
 def repeated_strings_removed(
     documents: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
@@ -79,71 +156,103 @@ def repeated_strings_removed(
     in a document with a smaller ``key``, an integer. Texts count as UTF-8;
     strings never cross documents and are judged on the texts as they came in.
     ``spans`` lists the maximal removed runs (``start``, ``stop``), ``kept`` has
-    the other bytes. NULL counts as empty; texts shorter than ``length`` stay whole.
+    the other bytes. ``length`` is from 24 to 79. NULL counts as empty; texts shorter than ``length`` stay whole.
     """
     docs = documents.select(F.col(key).cast("long").alias("id"), F.coalesce(F.encode(text, "UTF-8"), F.lit(b"")).alias("bytes"))
     total = docs.agg(F.sum(F.length("bytes"))).first()[0] or 0
     shards = max(1, -(-total // shard_bytes))
+    ranges = -(-shards // _SHARDS_A_RANGE)
     docs = docs.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
 
-    def collect(table: pa.Table) -> pa.Table:
+    def opened(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         table = table.combine_chunks()
-        ids = table["id"].to_numpy()
-        data, offsets = text_bytes(table["bytes"].combine_chunks())
-        ranks = string_ranks(data, length)
-        own, whole = _positions(offsets, length, len(ranks))
-        order = whole[np.lexsort((ids[own[whole]], ranks[whole]))]
-        firsts = order[np.flatnonzero(np.diff(ranks[order], prepend=-1))] if len(order) else order
-        keys, least = string_keys(data, length)[firsts], ids[own[firsts]]
-        order = np.argsort(keys)
-        keys, least = keys[order], least[order]
-        cuts = np.searchsorted(keys, np.array([(i << 64) // shards for i in range(1, shards)], np.uint64))
-        parts = [(i, k, d) for i, (k, d) in enumerate(zip(np.split(keys, cuts), np.split(least, cuts))) if len(k)]
-        return pa.table(
-            {
-                "range": pa.array([p[0] for p in parts], pa.int32()),
-                "shard": pa.array([table["shard"][0].as_py()] * len(parts), pa.int32()),
-                "keys": pa.array([p[1].tobytes() for p in parts], pa.binary()),
-                "least": pa.array([p[2].astype(np.int64).tobytes() for p in parts], pa.binary()),
-            }
-        )
-
-    def merge(table: pa.Table) -> pa.Table:
-        lists = [(np.frombuffer(k, np.uint64), np.frombuffer(d, np.int64)) for k, d in zip(table["keys"].to_pylist(), table["least"].to_pylist())]
-        every = np.unique(np.concatenate([k for k, _ in lists]))
-        least = np.full(len(every), np.iinfo(np.int64).max)
-        for k, d in lists:
-            at = np.searchsorted(every, k)
-            least[at] = np.minimum(least[at], d)
-        keys, lower = [], []
-        for k, d in lists:
-            found = least[np.searchsorted(every, k)]
-            keys.append(k[found < d].tobytes())
-            lower.append(found[found < d].tobytes())
-        return pa.table({"shard": table["shard"], "keys": pa.array(keys, pa.binary()), "least": pa.array(lower, pa.binary())})
-
-    def remove(docs: pa.Table, found: pa.Table) -> pa.Table:
-        docs = docs.combine_chunks()
-        ids = docs["id"].to_numpy()
-        data, offsets = text_bytes(docs["bytes"].combine_chunks())
-        strings = string_keys(data, length)
-        own, whole = _positions(offsets, length, len(strings))
-        strings, doc = strings[whole], ids[own[whole]]
-        # The smallest document of each string: in this shard first, then in all others.
-        order = np.lexsort((doc, strings))
-        new = np.flatnonzero(np.diff(strings[order], prepend=~strings[order][:1])) if len(order) else order
-        least = np.empty(len(order), np.int64)
-        least[order] = np.repeat(doc[order][new], np.diff(np.append(new, len(order))))
-        keys = np.concatenate([np.frombuffer(b, np.uint64) for b in [b"", *found["keys"].to_pylist()]])
-        lower = np.concatenate([np.frombuffer(b, np.int64) for b in [b"", *found["least"].to_pylist()]])
-        if len(keys):
-            by = np.argsort(keys)
-            at = by[np.minimum(np.searchsorted(keys, strings, sorter=by), len(keys) - 1)]
-            least = np.where(keys[at] == strings, np.minimum(least, lower[at]), least)
+        return table["id"].to_numpy(), *text_bytes(table["bytes"].combine_chunks() if table.num_rows else pa.array([], pa.binary()))
+
+    def range_of(anchors: np.ndarray) -> np.ndarray:
+        return ((anchors >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+
+    def collect(table: pa.Table) -> pa.Table:
+        ids, data, offsets = opened(table)
+        anchors, runs, _, _, own = _runs(data, offsets, length)
+        one = _first_of(runs, ids[own])
+        columns = {"anchors": anchors[one].astype(np.uint32), "runs": runs[one], "least": ids[own[one]]}
+        return _table(_dealt(range_of(anchors[one]), columns, shard=table["shard"][0].as_py()), "range")
+
+    def settle(table: pa.Table) -> pa.Table:
+        anchors, row = _joined(table["anchors"], np.uint32)
+        runs, docs_of = _joined(table["runs"], np.uint64)[0], _joined(table["least"], np.int64)[0]
+        one = _first_of(anchors, runs, docs_of)
+        new = np.zeros(len(runs), bool)
+        new[one] = True
+        order = np.lexsort((docs_of, runs, anchors))
+        group = np.cumsum(new[order]) - 1
+        least = np.empty(len(runs), np.int64)
+        least[order] = docs_of[one][group]
+        _, which, kinds = np.unique(anchors[one], return_inverse=True, return_counts=True)
+        shared = np.empty(len(runs), bool)
+        shared[order] = (kinds[which] > 1)[group]
+        told = (least < docs_of) | shared
+        to = table["shard"].to_numpy()[row[told]]
+        return _table(_dealt(to, {"runs": runs[told], "least": least[told], "masks": np.zeros(told.sum(), np.uint64)}), "shard")
+
+    def contested(docs: pa.Table, answers: pa.Table) -> pa.Table:
+        ids, data, offsets = opened(docs)
+        anchors, runs, first, last, own = _runs(data, offsets, length)
+        asked, least = _joined(answers["runs"], np.uint64)[0], _joined(answers["least"], np.int64)[0]
+        one = _first_of(runs, ids[own])
+        at, known = _found(asked, runs[one])
+        one = one[known][least[at[known]] == ids[own[one[known]]]]
+        to, width = range_of(anchors[one]), 2 * length
+        # Each run's bytes in a row of fixed width; what follows them is not looked at.
+        padded = np.concatenate([data, np.zeros(width, np.uint8)])
+        texts = padded[first[one][:, None] + np.arange(width)] if len(one) else np.empty((0, width), np.uint8)
+        texts[np.arange(width) >= (last - first)[one][:, None] + length] = 0
+        columns = {"runs": runs[one], "least": ids[own[one]], "n": (last - first)[one].astype(np.uint8) + np.uint8(1), "texts": texts}
+        shard = docs["shard"][0].as_py() if docs.num_rows else 0
+        return _table(_dealt(to, columns, shard=shard), "range")
+
+    def compare(table: pa.Table) -> pa.Table:
+        runs, row = _joined(table["runs"], np.uint64)
+        docs_of, n = _joined(table["least"], np.int64)[0], _joined(table["n"], np.uint8)[0].astype(np.int64)
+        ranks = string_ranks(_joined(table["texts"], np.uint8)[0], length)
+        run = np.repeat(np.arange(len(runs)), n)
+        place = np.arange(len(run)) - np.repeat(np.cumsum(n) - n, n)
+        strings = ranks[run * 2 * length + place]
+        least = np.full(len(ranks) + 1, np.iinfo(np.int64).max)
+        np.minimum.at(least, strings, docs_of[run])
+        hit = least[strings] < docs_of[run]
+        masks = np.zeros(len(runs), np.uint64)
+        np.bitwise_or.at(masks, run[hit], np.uint64(1) << place[hit].astype(np.uint64))
+        told = masks > 0
+        to = table["shard"].to_numpy()[row[told]]
+        return _table(_dealt(to, {"runs": runs[told], "least": docs_of[told], "masks": masks[told]}), "shard")
+
+    def remove(docs: pa.Table, answers: pa.Table) -> pa.Table:
+        ids, data, offsets = opened(docs)
+        _, runs, first, last, own = _runs(data, offsets, length)
+        doc = ids[own]
+        least = np.empty(len(runs), np.int64)
+        order, one = np.lexsort((doc, runs)), _first_of(runs, doc)
+        new = np.zeros(len(runs), bool)
+        new[one] = True
+        least[order] = doc[one][np.cumsum(new[order]) - 1]
+        asked, lower = _joined(answers["runs"], np.uint64)[0], _joined(answers["least"], np.int64)[0]
+        masks = _joined(answers["masks"], np.uint64)[0]
+        whole = masks == 0
+        at, known = _found(asked[whole], runs)
+        least[known] = np.minimum(least[known], lower[whole][at[known]])
+        at, part = _found(asked[~whole], runs)
+        part &= least == doc
+        bits = np.zeros(len(runs), np.uint64)
+        bits[part] = masks[~whole][at[part]]
         covered = np.zeros(len(data) + 1, np.int64)
-        hit = whole[least < doc]
-        np.add.at(covered, hit, 1)
-        np.add.at(covered, hit + length, -1)
+        gone = least < doc
+        np.add.at(covered, first[gone], 1)
+        np.add.at(covered, last[gone] + length, -1)
+        for k in range(length - _ANCHOR + 1):
+            hit = first[bits >> np.uint64(k) & np.uint64(1) > 0] + k
+            np.add.at(covered, hit, 1)
+            np.add.at(covered, hit + length, -1)
         gone = np.cumsum(covered)[:-1] > 0
         rows = []
         for i, a, b in zip(ids, offsets[:-1], offsets[1:]):
@@ -153,10 +262,17 @@ def repeated_strings_removed(
         span = pa.struct([("start", pa.int64()), ("stop", pa.int64())])
         return pa.Table.from_pylist(rows, pa.schema([("id", pa.int64()), ("n_bytes", pa.int64()), ("spans", pa.list_(span)), ("kept", pa.binary())]))
 
-    lists = docs.groupBy("shard").applyInArrow(collect, "range int, shard int, keys binary, least binary")
-    found = spool(lists.groupBy("range").applyInArrow(merge, "shard int, keys binary, least binary"), "repeated-strings")
+    # One plan, nothing stored on the way: its steps share one shuffle of the documents.
+    lists = docs.groupBy("shard").applyInArrow(collect, "range int, shard int, anchors binary, runs binary, least binary")
+    settled = lists.groupBy("range").applyInArrow(settle, _ANSWER)
+    texts = (
+        docs.groupBy("shard")
+        .cogroup(settled.groupBy("shard"))
+        .applyInArrow(contested, "range int, shard int, runs binary, least binary, n binary, texts binary")
+    )
+    answers = settled.unionByName(texts.groupBy("range").applyInArrow(compare, _ANSWER))
     return (
         docs.groupBy("shard")
-        .cogroup(found.groupBy("shard"))
+        .cogroup(answers.groupBy("shard"))
         .applyInArrow(remove, "id long, n_bytes long, spans array<struct<start:long,stop:long>>, kept binary")
     )
