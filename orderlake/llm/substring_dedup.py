@@ -28,6 +28,7 @@ from orderlake.llm.hashing import mix, text_bytes
 LENGTH = 50  # bytes that must agree
 SHARD_BYTES = 4 << 20
 _AT_ONCE = 1 << 18
+_RUNS_AT_ONCE = 1 << 13
 _ANCHOR = 16
 _SHARDS_A_RANGE = 4
 _ANSWER = "shard int, runs binary, least binary, masks binary"
@@ -147,6 +148,20 @@ def _found(keys: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return at, keys[at] == asked
 
 
+def _earlier(texts: np.ndarray, docs: np.ndarray, n: np.ndarray, length: int) -> np.ndarray:
+    """For each run, a bit for each of its ``n`` strings that a run of a smaller document has too."""
+    ranks = string_ranks(texts.reshape(-1), length)
+    run = np.repeat(np.arange(len(n)), n)
+    place = np.arange(len(run)) - np.repeat(np.cumsum(n) - n, n)
+    strings = ranks[run * texts.shape[1] + place]
+    least = np.full(ranks.max(initial=0) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(least, strings, docs[run])
+    hit = least[strings] < docs[run]
+    masks = np.zeros(len(n), np.uint64)
+    np.bitwise_or.at(masks, run[hit], np.uint64(1) << place[hit].astype(np.uint64))
+    return masks
+
+
 def repeated_strings_removed(
     documents: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
@@ -207,22 +222,21 @@ def repeated_strings_removed(
         padded = np.concatenate([data, np.zeros(width, np.uint8)])
         texts = padded[first[one][:, None] + np.arange(width)] if len(one) else np.empty((0, width), np.uint8)
         texts[np.arange(width) >= (last - first)[one][:, None] + length] = 0
-        columns = {"runs": runs[one], "least": ids[own[one]], "n": (last - first)[one].astype(np.uint8) + np.uint8(1), "texts": texts}
+        columns = {"anchors": anchors[one].astype(np.uint32), "runs": runs[one], "least": ids[own[one]]}
+        columns |= {"n": (last - first)[one].astype(np.uint8) + np.uint8(1), "texts": texts}
         shard = docs["shard"][0].as_py() if docs.num_rows else 0
         return _table(_dealt(to, columns, shard=shard), "range")
 
     def compare(table: pa.Table) -> pa.Table:
         runs, row = _joined(table["runs"], np.uint64)
         docs_of, n = _joined(table["least"], np.int64)[0], _joined(table["n"], np.uint8)[0].astype(np.int64)
-        ranks = string_ranks(_joined(table["texts"], np.uint8)[0], length)
-        run = np.repeat(np.arange(len(runs)), n)
-        place = np.arange(len(run)) - np.repeat(np.cumsum(n) - n, n)
-        strings = ranks[run * 2 * length + place]
-        least = np.full(len(ranks) + 1, np.iinfo(np.int64).max)
-        np.minimum.at(least, strings, docs_of[run])
-        hit = least[strings] < docs_of[run]
+        anchors, texts = _joined(table["anchors"], np.uint32)[0], _joined(table["texts"], np.uint8)[0].reshape(-1, 2 * length)
+        # Equal strings have one anchor, so a few anchors at a time will do.
+        order = np.argsort(anchors)
+        new = np.flatnonzero(np.diff(anchors[order])) + 1
         masks = np.zeros(len(runs), np.uint64)
-        np.bitwise_or.at(masks, run[hit], np.uint64(1) << place[hit].astype(np.uint64))
+        for part in np.split(order, np.unique(new[np.searchsorted(new, np.arange(_RUNS_AT_ONCE, new[-1:].sum(), _RUNS_AT_ONCE))])):
+            masks[part] = _earlier(texts[part], docs_of[part], n[part], length)
         told = masks > 0
         to = table["shard"].to_numpy()[row[told]]
         return _table(_dealt(to, {"runs": runs[told], "least": docs_of[told], "masks": masks[told]}), "shard")
@@ -268,7 +282,7 @@ def repeated_strings_removed(
     texts = (
         docs.groupBy("shard")
         .cogroup(settled.groupBy("shard"))
-        .applyInArrow(contested, "range int, shard int, runs binary, least binary, n binary, texts binary")
+        .applyInArrow(contested, "range int, shard int, anchors binary, runs binary, least binary, n binary, texts binary")
     )
     answers = settled.unionByName(texts.groupBy("range").applyInArrow(compare, _ANSWER))
     return (

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
-from orderlake.llm.substring_dedup import repeated_strings_removed
+from orderlake.llm.substring_dedup import _earlier, repeated_strings_removed
 
 
 def expected(rows, length):
@@ -37,3 +38,10 @@ def test_matches_search(spark, shard_bytes):
 
 def test_empty_table(spark):
     assert not repeated_strings_removed(spark.createDataFrame([], "doc_id long, text string")).collect()
+
+
+def test_strings_of_few_runs():
+    text = np.frombuffer(bytes(range(100)), np.uint8)
+    texts = np.stack([text, np.where(np.arange(100) == 55, 0, text), text[::-1]])
+    masks = _earlier(texts, np.array([1, 2, 3]), np.array([30, 30, 30]), 50)
+    assert masks.tolist() == [0, 0b111111, 0]
