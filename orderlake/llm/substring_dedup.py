@@ -30,7 +30,7 @@ SHARD_BYTES = 4 << 20
 _AT_ONCE = 1 << 18
 _RUNS_AT_ONCE = 1 << 13
 _ANCHOR = 16
-_SHARDS_A_RANGE = 4
+_SHARDS_A_RANGE = 2
 _ANSWER = "shard int, runs binary, least binary, masks binary"
 
 
