@@ -45,6 +45,20 @@ def test_sample_keeps_targets_and_drops_what_they_avoid(spark):
     assert docs.filter(key >= least).count() == docs.count()
 
 
+def test_sample_drops_repeated_phrases_and_random_letters(spark):
+    rng = random.Random(5)
+    good = [(i, sentence(rng, "aa", 60)) for i in range(400)]
+    # Made-up junk: one phrase of ordinary words again and again, and words of random letters. None of it is labelled.
+    phrases = [(i, " ".join(sentence(rng, "aa", 3).split() * 40)) for i in range(400, 430)]
+    letters = [(i, " ".join("".join(rng.choices("bcdfghjklmnpqrstvwxz", k=6)) for _ in range(200))) for i in range(430, 460)]
+    docs = spark.createDataFrame(good + phrases + letters, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(0, 400, 2)], "doc_id long, quality int, toxic int")
+    _, least, keys = resample(docs, labels)
+    kept = {r.doc_id for r in keys.filter(F.col("sample_key") >= least).collect()}
+    assert len(kept & set(range(400))) >= 390
+    assert len(kept & set(range(400, 430))) <= 1 and len(kept & set(range(430, 460))) <= 1
+
+
 def test_largest_keys(spark):
     values = [random.Random(3).gauss(0, 20) for _ in range(500)] + [5.0, 5.0]
     df = spark.createDataFrame([(v,) for v in values], "v double")
