@@ -55,11 +55,11 @@ def _first_length(n: int, percent: int) -> int:
 def _least_shared(n: int, percent: int) -> int:
     """How many of its first tokens a set shares with the first tokens of any similar one.
 
-    If both take part whole this follows from the similarity. Otherwise the
-    first tokens are a random sample of the union, and the bound (Chernoff's)
-    fails with a probability below 1e-12.
+    If both take part whole, however large the other may be, this follows from
+    the similarity. Otherwise the first tokens are a random sample of the union,
+    and the bound (Chernoff's) fails with a probability below 1e-12.
     """
-    if n <= SKETCH:
+    if n * 100 // percent <= SKETCH:
         return -(-n * percent // 100)
     p, drawn = percent / 100, _first_length(-(-n * percent // 100), percent)
     low, high = 1e-9, p

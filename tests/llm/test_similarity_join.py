@@ -59,5 +59,15 @@ def test_matches_all_pairs(spark, words, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == expected(rows, words, percent)
 
 
+def test_texts_inside_longer_ones(spark):
+    rng = random.Random(6)
+    rows = []
+    for i in range(60):  # 64 sequences of four words, all among the 75 of the longer text
+        words = [f"t{i}w{rng.randrange(10**9)}" for _ in range(78)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[:67]))]
+    got = similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {k: (64 if k % 2 else 75, k - k % 2) for k, _ in rows}
+
+
 def test_empty_table(spark):
     assert not similar_groups(spark.createDataFrame([], "doc_id long, text string")).collect()
