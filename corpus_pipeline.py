@@ -51,8 +51,12 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The training mix: documents as often as their source's target asks, numbered by ``copy``."""
-    sized = docs.select("doc_id", "source", word_count("text").alias("size"), F.lit(1.0).alias("quality"))
+    """The training mix: documents as often as their source's target asks, numbered by ``copy``.
+
+    Where a source is sampled, documents labelled as low quality weigh half.
+    """
+    low = read_table(spark, tables_dir, "labels").filter("quality = 0").select("doc_id", F.lit(0.5).alias("quality")).distinct()
+    sized = docs.select("doc_id", "source", word_count("text").alias("size")).join(low, "doc_id", "left")
     return written_out(docs, mix_sources(sized, SOURCE_WEIGHTS))
 
 
