@@ -26,3 +26,24 @@ def test_lengths(spark, tmp_root, width, block):
     got = document_lengths(spark, tmp_root, 9, width, block).collect()
     assert len(got) == len(want)
     assert {(r.path.rsplit("/", 1)[1], r.place): r.n_tokens for r in got} == want
+
+
+@pytest.mark.parametrize(("width", "end"), [(2, 0), (2, 0x0909), (4, 0x01000001), (2, 50256)])
+def test_files_are_read_in_ranges(spark, tmp_root, width, end):
+    rng = random.Random(7)
+    near = [end >> 8, end & 0xFF, (end << 8) & 0xFFFF, 0xBBEF, 0x00BF, 7]  # ids that hold parts of the end id
+    lengths = [rng.randrange(30) for _ in range(200)]
+    lengths[0] = 2
+    docs = [[rng.choice([x for x in near if x != end]) for _ in range(n)] for n in lengths]
+    docs[0] = [0xBBEF, 0x00BF] if end else [0xBBEF, 0x01BF]  # as 16-bit ids these start like a byte order mark
+    Path(tmp_root, "a").write_bytes(np.array([x for d in docs for x in [*d, end]], f"<u{width}").tobytes())
+    small = {"spark.sql.files.maxPartitionBytes": "101", "spark.sql.files.openCostInBytes": "1", "spark.sql.sources.binaryFile.maxLength": "1000"}
+    old = {k: spark.conf.get(k) for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        got = document_lengths(spark, tmp_root, end, width)
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    assert [r.n_tokens for r in sorted(got.collect(), key=lambda r: r.place)] == lengths
