@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.decontamination import benchmark_overlaps
@@ -11,6 +11,7 @@ from orderlake.llm.importance_sampling import resample
 from orderlake.llm.language_id import predict_language, train_language_model
 from orderlake.llm.line_dedup import without_repeated_lines
 from orderlake.llm.mixing import mix_sources, word_count
+from orderlake.llm.secret_scan import secret_spans
 from orderlake.llm.similarity_join import similar_groups
 from orderlake.llm.substring_dedup import repeated_strings_removed
 from orderlake.session import spool
@@ -114,3 +115,24 @@ def repeated_string_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: how many secrets of each known form it holds, and where these and random-looking keys stand."""
+    found = secret_spans(read_table(spark, tables_dir, "documents"))
+    known = F.filter("spans", lambda s: s.kind != "random")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long")
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.stop.cast("string"))), ",")
+
+    return found.select(
+        "doc_id",
+        count("assign").alias("n_assign"),
+        count("access").alias("n_access"),
+        count("hex").alias("n_hex"),
+        F.sha2(listed(known), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
