@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlake.llm.collocations import best_phrases
 from orderlake.llm.decontamination import benchmark_overlaps
 from orderlake.llm.html_text import main_text
 from orderlake.llm.importance_sampling import resample
@@ -136,3 +137,12 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(listed(known), 256).alias("base_sha256"),
         listed("spans").alias("spans"),
     )
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per language: the 2,000 phrases that stand out most from what their parts suggest."""
+    best = best_phrases(read_table(spark, tables_dir, "documents"))
+    counts = {"n": "a", "l": "l", "r": "r", "total": "n", "score": "score"}
+    return best.select(
+        "lang", F.col("rank").cast("long").alias("rank"), "phrase", *[F.col(c).cast("long").alias(name) for c, name in counts.items()]
+    )
