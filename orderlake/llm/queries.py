@@ -17,7 +17,7 @@ from orderlake.llm.mixing import mix_sources, word_count
 from orderlake.llm.secret_scan import secret_spans
 from orderlake.llm.similarity_join import similar_groups
 from orderlake.llm.substring_dedup import repeated_strings_removed
-from orderlake.llm.token_alignment import align_tokens, link_counts, links
+from orderlake.llm.token_alignment import align_tokens, link_counts
 from orderlake.session import spool
 from orderlake.sources.tables import read_table
 
@@ -160,29 +160,18 @@ def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizers: str | None
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     aligned = align_tokens(documents, f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
 
-    def n_tokens(side: str) -> Column:
-        return F.aggregate("groups", F.lit(0).cast("long"), lambda n, g: n + F.size(g[side]))
-
-    def listed(ids: Column) -> Column:
-        return F.array_join(ids.cast("array<string>"), ",")
-
-    written = F.array_join(F.transform("groups", lambda g: F.concat(listed(g.a), F.lit("|"), listed(g.b))), ";")
-    rows = spool(
-        aligned.select(
-            "doc_id",
-            n_tokens("a").alias("n_a"),
-            n_tokens("b").alias("n_b"),
-            F.size("groups").cast("long").alias("n_groups"),
-            F.when(F.size("groups") > 0, F.sha2(written, 256)).otherwise("").alias("groups_sha256"),
-            links("groups").alias("links"),
-        ),
-        "alignment",
-    )
+    digest = F.when(F.col("alignment") != "", F.sha2("alignment", 256)).otherwise("")
+    rows = spool(aligned.select("doc_id", "n_a", "n_b", digest.alias("groups_sha256"), "links"), "alignment")
     # Bounded by the bytes of both vocabularies, under a million rows.
     usual = F.broadcast(link_counts(rows.select(F.inline("links"))))
     linked = rows.select("doc_id", F.inline("links")).join(usual, ["a", "b"])
     sums = linked.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_links"), F.count_if("best").alias("n_best"), F.sum("n").alias("count_sum"))
     zero = F.lit(0).cast("long")
     return rows.join(sums, "doc_id", "left").select(
-        "doc_id", "n_a", "n_b", "n_groups", *[F.coalesce(c, zero).alias(c) for c in ("n_links", "n_best", "count_sum")], "groups_sha256"
+        "doc_id",
+        "n_a",
+        "n_b",
+        F.coalesce("n_links", zero).alias("n_groups"),  # Each group has one link.
+        *[F.coalesce(c, zero).alias(c) for c in ("n_links", "n_best", "count_sum")],
+        "groups_sha256",
     )

@@ -10,9 +10,10 @@ worker remembers windows it has seen, and aligns only new ones byte by byte.
 
 from __future__ import annotations
 
-import os
+import json
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +24,10 @@ from pyspark.sql.types import DataType
 
 from orderlake.llm.hashing import pieces
 
-REMEMBERED = 200_000  # windows a worker keeps before it starts afresh
+REMEMBERED = 300_000  # windows a worker keeps before it starts afresh
+FOUND = {"n_a": "bigint", "n_b": "bigint", "alignment": "string", "links": "array<struct<a:int,b:int>>"}
+# How byte-level tokenizers split a text before they merge bytes.
+BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPACE = "▁"  # stands for a space in sentence pieces
 
 
@@ -38,24 +42,29 @@ def _byte_of_symbol() -> dict[str, int]:
 
 
 class ByteLevelTokenizer:
-    """A byte-level tokenizer from its JSON definition; special tokens in texts are plain text."""
+    """A byte-level tokenizer from its JSON definition; special tokens in texts are plain text.
+
+    In such vocabularies ids rise in the order in which pairs were merged, so they also
+    serve as ranks.
+    """
 
     def __init__(self, definition: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core.
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
-        self.model = Tokenizer.from_buffer(definition)
-        self.model.encode_special_tokens = True
         symbols = _byte_of_symbol()
-        vocabulary = self.model.get_vocab(with_added_tokens=False)
+        held = json.loads(definition)
+        special = {t["content"] for t in held.get("added_tokens", []) if t["special"]}
+        vocabulary = held["model"]["vocab"]
         self.bytes = [b""] * (max(vocabulary.values()) + 1)
         for token, i in vocabulary.items():
-            if all(c in symbols for c in token):
+            if token not in special:
                 self.bytes[i] = bytes(symbols[c] for c in token)
+        ranks = {token: i for i, token in enumerate(self.bytes) if token}
+        self.model = Encoding("byte-level", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Token ids of a space and each text."""
-        return [e.ids for e in self.model.encode_batch_fast([f" {t}" for t in texts], add_special_tokens=False)]
+        return [self.model.encode_ordinary(f" {t}") for t in texts]
 
 
 class PieceTokenizer:
@@ -84,99 +93,110 @@ class Aligner:
 
     def __init__(self, a: ByteLevelTokenizer | PieceTokenizer, b: ByteLevelTokenizer | PieceTokenizer):
         self.sides = a, b
-        self.widths = [np.array([len(t) for t in side.bytes], np.int64) for side in self.sides]
+        self.widths = [[len(t) for t in side.bytes] for side in self.sides]
+        self.offsets = [np.array(width, np.int64) for width in self.widths]
         self.spaced = [np.array([t[:1] == b" " for t in side.bytes]) for side in self.sides]
-        self.forget()
-
-    def forget(self) -> None:
-        self.numbers: dict[tuple, int] = {}
-        self.groups: list[tuple[list[int], list[int]]] = []
-
-    def _window(self, key: tuple) -> int:
-        """The number of a window, aligned now if it is new."""
-        number = self.numbers.get(key)
-        if number is None:
-            ends = [np.cumsum(width[list(ids)]) for width, ids in zip(self.widths, key)]
-            _, *last = np.intersect1d(*ends, assume_unique=True, return_indices=True)
-            self.groups.append(tuple(np.diff(at, prepend=-1).tolist() for at in last))
-            number = self.numbers[key] = len(self.groups) - 1
-        return number
-
-    def windows(self, data: bytes, a: list[int], b: list[int]) -> list[int] | None:
-        """Numbers of a text's windows in order; None if the tokens do not spell ``data``."""
+        self.names = [str(i) for i in range(max(map(len, self.widths)))]
+        self.seen: dict[tuple, tuple] = {}
+
+    def _window(self, key: tuple) -> tuple:
+        """A new window in writing, and the last ids of its groups on both sides."""
+        (a, b), (a_width, b_width), names = key, self.widths, self.names
+        groups, a_last, b_last = [], [], []
+        i = j = i_from = j_from = i_end = j_end = 0
+        for i, token in enumerate(a, 1):
+            i_end += a_width[token]
+            while j_end < i_end:
+                j_end += b_width[b[j]]
+                j += 1
+            if i_end == j_end:
+                ours = names[token] if i - i_from == 1 else ",".join([names[t] for t in a[i_from:i]])
+                theirs = names[b[j_from]] if j - j_from == 1 else ",".join([names[t] for t in b[j_from:j]])
+                groups.append(f"{ours}|{theirs}")
+                a_last.append(token)
+                b_last.append(b[j - 1])
+                i_from, j_from = i, j
+        made = self.seen[key] = ";".join(groups), tuple(a_last), tuple(b_last)
+        return made
+
+    def windows(self, data: bytes, a: list[int], b: list[int]) -> list[tuple]:
+        """A text's windows in order; none if the tokens do not spell ``data``."""
         if any(b"".join(map(side.bytes.__getitem__, ids)) != data for side, ids in zip(self.sides, (a, b))):
-            return None
+            return []
         starts, marked = [], []
-        for ids, width, spaced in zip((a, b), self.widths, self.spaced):
-            at = np.asarray(ids, np.int64)
-            begin = np.cumsum(width[at]) - width[at]
+        for ids, width, spaced in zip((a, b), self.offsets, self.spaced):
+            at = np.array(ids, np.int64)
             mark = np.flatnonzero(spaced[at])
-            starts.append(begin[mark])
+            steps = width[at]
+            starts.append((np.cumsum(steps) - steps)[mark])
             marked.append(mark)
         _, *shared = np.intersect1d(*starts, assume_unique=True, return_indices=True)
-        cuts = [[0, *(at for at in mark[i].tolist() if at), len(ids)] for mark, i, ids in zip(marked, shared, (a, b))]
-        a, b, window = tuple(a), tuple(b), self._window
-        return [window((a[i:j], b[k:l])) for i, j, k, l in zip(cuts[0], cuts[0][1:], cuts[1], cuts[1][1:])]
-
-    def align(self, texts: list[str | None]) -> pa.Array:
-        """Groups of each text: a list of (ids of the first tokenizer, ids of the second)."""
-        if len(self.groups) > REMEMBERED:
-            self.forget()
+        # The text begins with a space, which is the first anchor.
+        i, k = ([*mark[at].tolist(), len(ids)] for mark, at, ids in zip(marked, shared, (a, b)))
+        a, b, seen, new = tuple(a), tuple(b), self.seen.get, self._window
+        return [seen(key := (a[i0:i1], b[k0:k1])) or new(key) for i0, i1, k0, k1 in zip(i, i[1:], k, k[1:])]
+
+    def align(self, texts: list[str | None]) -> list[pa.Array]:
+        """For each text: its tokens on both sides, its groups in writing, and their last tokens as links."""
+        if len(self.seen) > REMEMBERED:
+            self.seen.clear()
         given = [i for i, t in enumerate(texts) if t]
-        encoded = [side.encode([texts[i] for i in given]) for side in self.sides]
-        windows, counts, ids = [], np.zeros(len(texts), np.int64), ([], [])
-        for i, a, b in zip(given, *encoded):
+        counts, written = np.zeros((3, len(texts)), np.int64), [""] * len(texts)
+        last = [], []
+        for i, a, b in zip(given, *(side.encode([texts[i] for i in given]) for side in self.sides)):
             found = self.windows(b" " + texts[i].encode(), a, b)
-            if found is not None:
-                counts[i] = len(found)
-                windows.append(np.array(found, np.int64))
-                ids[0].append(np.array(a, np.int32))
-                ids[1].append(np.array(b, np.int32))
-        return self._lists(np.concatenate(windows) if windows else np.empty(0, np.int64), counts, ids)
-
-    def _lists(self, windows: np.ndarray, counts: np.ndarray, ids: tuple[list, list]) -> pa.Array:
-        used, place = np.unique(windows, return_inverse=True)
-        sizes = [np.array([n for w in used for n in self.groups[w][side]], np.int64) for side in (0, 1)]
-        n_groups = np.array([len(self.groups[w][0]) for w in used], np.int64)
-        first = np.cumsum(n_groups) - n_groups
-        per_window = n_groups[place]
-        at = np.repeat(first[place] - np.cumsum(per_window) + per_window, per_window) + np.arange(per_window.sum())
-        sides = []
-        for size, held in zip(sizes, ids):
-            offsets = np.concatenate([[0], np.cumsum(size[at])]).astype(np.int32)
-            sides.append(pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int32), *held])))
-        window_ends = np.concatenate([[0], np.cumsum(per_window)])
-        text_ends = window_ends[np.concatenate([[0], np.cumsum(counts)])].astype(np.int32)
-        return pa.ListArray.from_arrays(text_ends, pa.StructArray.from_arrays(sides, ["a", "b"]))
-
-
-def align_tokens(documents: DataFrame, first: str, second: str, text: str = "text", groups: str = "groups") -> DataFrame:
-    """The rows of ``documents`` without ``text``, with the token groups of each text.
+            if found:
+                written[i] = ";".join([w[0] for w in found])
+                for side in (0, 1):
+                    last[side].append(np.fromiter(chain.from_iterable([w[side + 1] for w in found]), np.int32))
+                counts[:, i] = len(a), len(b), len(last[0][-1])
+        ends = np.concatenate([[0], np.cumsum(counts[2])]).astype(np.int32)
+        ids = [pa.array(np.concatenate([np.empty(0, np.int32), *side])) for side in last]
+        links = pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(ids, ["a", "b"]))
+        return [pa.array(counts[0]), pa.array(counts[1]), pa.array(written, pa.string()), links]
+
+
+def align_tokens(documents: DataFrame, first: str, second: str, text: str = "text") -> DataFrame:
+    """The rows of ``documents`` without ``text``, with how the tokens of both tokenizers correspond.
 
     ``first`` and ``second`` are files of tokenizers: JSON definitions of byte-level
-    ones, or sentence-piece models (``.model``). ``groups`` is an array of (``a``, ``b``),
-    the ids of both tokenizers for the same bytes; it replaces a column of that name.
-    A text that is NULL or empty has no groups, and neither has one that a tokenizer
+    ones, or sentence-piece models (``.model``). New columns, which replace any of the
+    same names:
+
+    - ``n_a``, ``n_b``: tokens of the first and of the second tokenizer;
+    - ``alignment``: the ids of both for the same bytes, group by group, as in
+      ``a1,a2|b1;a3|b2,b3`` (see :func:`groups`);
+    - ``links``: the tokens (``a``, ``b``) that end at the same byte, the last ones of
+      each group.
+
+    A text that is NULL or empty has no tokens, and neither has one that a tokenizer
     does not give back byte for byte. A text is handled whole, so memory grows with the
     longest one.
     """
-    kept = [c for c in documents.columns if c not in (text, groups)]
+    kept = [c for c in documents.columns if c not in (text, *FOUND)]
     definitions = [(Path(file).read_bytes(), str(file).endswith(".json")) for file in (first, second)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(*(_tokenizer(*definition) for definition in definitions))
         for batch in pieces(batches, "_text", 1 << 20):
             found = aligner.align(batch.column("_text").to_pylist())
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), found], [*kept, groups])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *found], [*kept, *FOUND])
 
     rows = documents.select(*kept, F.col(text).alias("_text"))
-    schema = rows.drop("_text").schema.add(groups, DataType.fromDDL("array<struct<a:array<int>,b:array<int>>>"))
+    schema = rows.drop("_text").schema
+    for name, kind in FOUND.items():
+        schema = schema.add(name, DataType.fromDDL(kind))
     return rows.mapInArrow(run, schema)
 
 
-def links(groups: str) -> Column:
-    """The tokens of both tokenizers that end at the same byte: the last ones of each group."""
-    return F.transform(groups, lambda g: F.struct(F.element_at(g.a, -1).alias("a"), F.element_at(g.b, -1).alias("b")))
+def groups(alignment: str) -> Column:
+    """An ``alignment`` as an array of (``a``, ``b``), the ids of both tokenizers for the same bytes."""
+
+    def ids(group: Column, side: int) -> Column:
+        return F.split(F.split_part(group, F.lit("|"), F.lit(side)), ",").cast("array<int>")
+
+    listed = F.filter(F.split(alignment, ";"), lambda g: g != "")
+    return F.transform(listed, lambda g: F.struct(ids(g, 1).alias("a"), ids(g, 2).alias("b")))
 
 
 def link_counts(linked: DataFrame) -> DataFrame:

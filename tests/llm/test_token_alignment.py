@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 from collections import Counter
 from pathlib import Path
 
 import pytest
 
 from orderlake.llm import queries, token_alignment
-from orderlake.llm.token_alignment import ByteLevelTokenizer, PieceTokenizer, align_tokens
+from orderlake.llm.token_alignment import ByteLevelTokenizer, PieceTokenizer, align_tokens, groups
 
 FILES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 TEXTS = [
@@ -58,14 +59,27 @@ def frame(spark, texts):
 
 def test_groups_match_offsets(spark, tokenizers, monkeypatch):
     paths = [f"{os.environ['TOKENIZER_DIR']}/{file}" for file in FILES]
-    got = {r.doc_id: [(g.a, g.b) for g in r.groups] for r in align_tokens(frame(spark, TEXTS).repartition(2), *paths).collect()}
+    found = align_tokens(frame(spark, TEXTS).repartition(2), *paths).withColumn("groups", groups("alignment"))
+    got = {r.doc_id: [(g.a, g.b) for g in r.groups] for r in found.collect()}
     want = {i: groups_by_offset(tokenizers, t) for i, t in enumerate(TEXTS)}
     assert got == want
     assert sum(map(bool, want.values())) >= 6
     aligner = token_alignment.Aligner(*tokenizers)
     monkeypatch.setattr(token_alignment, "REMEMBERED", 3)
     for text in TEXTS:
-        assert [(g["a"], g["b"]) for g in aligner.align([text]).to_pylist()[0]] == groups_by_offset(tokenizers, text)
+        links = aligner.align([text])[3].to_pylist()[0]
+        assert [(g["a"], g["b"]) for g in links] == [(a[-1], b[-1]) for a, b in groups_by_offset(tokenizers, text)]
+
+
+def test_byte_level_ids_match_the_definition(tokenizers):
+    from tokenizers import Tokenizer
+
+    plain = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{FILES[0]}")
+    plain.encode_special_tokens = True
+    rng = random.Random(4)
+    signs = "aeinrst'TSdlm \n\t09.,-\u00e9\u00fc\u00df\u6f22\U0001f600<|>_\u00a0\u0301"
+    texts = [t for t in TEXTS if t] + ["".join(rng.choices(signs, k=rng.randrange(1, 200))) for _ in range(3000)]
+    assert tokenizers[0].encode(texts) == [plain.encode(f" {t}", add_special_tokens=False).ids for t in texts]
 
 
 def test_report_matches_counts_in_memory(spark, tokenizers, tmp_root):
@@ -88,7 +102,7 @@ def test_report_matches_counts_in_memory(spark, tokenizers, tmp_root):
 
 def test_empty_table_and_clashing_names(spark):
     paths = [f"{os.environ['TOKENIZER_DIR']}/{file}" for file in FILES]
-    schema = "doc_id long, text string, groups int, a string, b string"
+    schema = "doc_id long, text string, links int, a string, b string"
     assert align_tokens(spark.createDataFrame([], schema), *paths).collect() == []
     got = align_tokens(spark.createDataFrame([(None, "x", 1, "p", None)] * 2, schema), *paths).collect()
-    assert [(r.doc_id, r.a, r.b, len(r.groups)) for r in got] == [(None, "p", None, 1)] * 2
+    assert [(r.doc_id, r.a, r.b, len(r.links)) for r in got] == [(None, "p", None, 1)] * 2
