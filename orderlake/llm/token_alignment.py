@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -25,6 +25,7 @@ from pyspark.sql.types import DataType
 from orderlake.llm.hashing import pieces
 
 REMEMBERED = 300_000  # windows a worker keeps before it starts afresh
+FIRST = 1 << 31  # taken from ids of the first tokenizer to tell them apart in a window
 FOUND = {"n_a": "bigint", "n_b": "bigint", "alignment": "string", "links": "array<struct<a:int,b:int>>"}
 # How byte-level tokenizers split a text before they merge bytes.
 BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -62,9 +63,9 @@ class ByteLevelTokenizer:
         ranks = {token: i for i, token in enumerate(self.bytes) if token}
         self.model = Encoding("byte-level", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={})
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """Token ids of a space and each text."""
-        return [self.model.encode_ordinary(f" {t}") for t in texts]
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Token ids of a space and each text. Such tokens always spell the text."""
+        return [self.model.encode_to_numpy(f" {t}", disallowed_special=()).astype(np.int32) for t in texts]
 
 
 class PieceTokenizer:
@@ -79,8 +80,13 @@ class PieceTokenizer:
             bytes([int(name[3:5], 16)]) if self.model.is_byte(i) else name.replace(_SPACE, " ").encode() for i, name in enumerate(names)
         ]
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return self.model.encode(texts, num_threads=1)
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Token ids of a space and each text; none for a text that they would not spell."""
+        out = []
+        for text, ids in zip(texts, self.model.encode(texts, num_threads=1)):
+            spelled = b"".join(map(self.bytes.__getitem__, ids)) == b" " + text.encode()
+            out.append(np.array(ids if spelled else [], np.int32))
+        return out
 
 
 @cache
@@ -97,62 +103,73 @@ class Aligner:
         self.offsets = [np.array(width, np.int64) for width in self.widths]
         self.spaced = [np.array([t[:1] == b" " for t in side.bytes]) for side in self.sides]
         self.names = [str(i) for i in range(max(map(len, self.widths)))]
-        self.seen: dict[tuple, tuple] = {}
-
-    def _window(self, key: tuple) -> tuple:
-        """A new window in writing, and the last ids of its groups on both sides."""
-        (a, b), (a_width, b_width), names = key, self.widths, self.names
+        self.seen: dict[bytes, tuple[str, bytes, bytes]] = {}
+
+    def _window(self, key: bytes) -> tuple[str, bytes, bytes]:
+        """A new window in writing, and the last ids of its groups on both sides, as they stand in ``key``."""
+        ids = memoryview(key).cast("i").tolist()
+        (a_width, b_width), names = self.widths, self.names
+        if len(ids) == 2:
+            made = self.seen[key] = f"{names[ids[0] + FIRST]}|{names[ids[1]]}", key[:4], key[4:]
+            return made
         groups, a_last, b_last = [], [], []
-        i = j = i_from = j_from = i_end = j_end = 0
-        for i, token in enumerate(a, 1):
-            i_end += a_width[token]
-            while j_end < i_end:
-                j_end += b_width[b[j]]
+        i = a_end = b_end = 0
+        j = next(place for place, token in enumerate(ids) if token >= 0)
+        n, ours, theirs = j, [], []
+        while i < n:
+            token = ids[i] + FIRST
+            ours.append(names[token])
+            a_end += a_width[token]
+            i += 1
+            while b_end < a_end:
+                token = ids[j]
+                theirs.append(names[token])
+                b_end += b_width[token]
                 j += 1
-            if i_end == j_end:
-                ours = names[token] if i - i_from == 1 else ",".join([names[t] for t in a[i_from:i]])
-                theirs = names[b[j_from]] if j - j_from == 1 else ",".join([names[t] for t in b[j_from:j]])
-                groups.append(f"{ours}|{theirs}")
-                a_last.append(token)
-                b_last.append(b[j - 1])
-                i_from, j_from = i, j
-        made = self.seen[key] = ";".join(groups), tuple(a_last), tuple(b_last)
+            if a_end == b_end:
+                groups.append(f"{','.join(ours)}|{','.join(theirs)}")
+                a_last.append(key[4 * i - 4 : 4 * i])
+                b_last.append(key[4 * j - 4 : 4 * j])
+                ours, theirs = [], []
+        made = self.seen[key] = ";".join(groups), b"".join(a_last), b"".join(b_last)
         return made
 
-    def windows(self, data: bytes, a: list[int], b: list[int]) -> list[tuple]:
-        """A text's windows in order; none if the tokens do not spell ``data``."""
-        if any(b"".join(map(side.bytes.__getitem__, ids)) != data for side, ids in zip(self.sides, (a, b))):
-            return []
+    def windows(self, a: np.ndarray, b: np.ndarray) -> list[tuple[str, bytes, bytes]]:
+        """The windows of a text with the given tokens, in order."""
         starts, marked = [], []
         for ids, width, spaced in zip((a, b), self.offsets, self.spaced):
-            at = np.array(ids, np.int64)
-            mark = np.flatnonzero(spaced[at])
-            steps = width[at]
+            mark = np.flatnonzero(spaced[ids])
+            steps = width[ids]
             starts.append((np.cumsum(steps) - steps)[mark])
             marked.append(mark)
         _, *shared = np.intersect1d(*starts, assume_unique=True, return_indices=True)
         # The text begins with a space, which is the first anchor.
-        i, k = ([*mark[at].tolist(), len(ids)] for mark, at, ids in zip(marked, shared, (a, b)))
-        a, b, seen, new = tuple(a), tuple(b), self.seen.get, self._window
-        return [seen(key := (a[i0:i1], b[k0:k1])) or new(key) for i0, i1, k0, k1 in zip(i, i[1:], k, k[1:])]
+        i, k = (np.append(mark[at], len(ids)) for mark, at, ids in zip(marked, shared, (a, b)))
+        # Ids of both sides, window by window, so that a slice holds a window's ids.
+        both = np.empty(len(a) + len(b), np.int32)
+        both[np.arange(len(a)) + np.repeat(k[:-1], np.diff(i))] = a - np.int64(FIRST)
+        both[np.arange(len(b)) + np.repeat(i[1:], np.diff(k))] = b
+        data, cuts = both.tobytes(), ((i + k) * 4).tolist()
+        seen, new = self.seen.get, self._window
+        return [seen(key := data[start:stop]) or new(key) for start, stop in pairwise(cuts)]
 
     def align(self, texts: list[str | None]) -> list[pa.Array]:
         """For each text: its tokens on both sides, its groups in writing, and their last tokens as links."""
         if len(self.seen) > REMEMBERED:
             self.seen.clear()
         given = [i for i, t in enumerate(texts) if t]
-        counts, written = np.zeros((3, len(texts)), np.int64), [""] * len(texts)
-        last = [], []
+        counts, written, last = np.zeros((3, len(texts)), np.int64), [""] * len(texts), ([], [])
         for i, a, b in zip(given, *(side.encode([texts[i] for i in given]) for side in self.sides)):
-            found = self.windows(b" " + texts[i].encode(), a, b)
-            if found:
-                written[i] = ";".join([w[0] for w in found])
-                for side in (0, 1):
-                    last[side].append(np.fromiter(chain.from_iterable([w[side + 1] for w in found]), np.int32))
-                counts[:, i] = len(a), len(b), len(last[0][-1])
-        ends = np.concatenate([[0], np.cumsum(counts[2])]).astype(np.int32)
-        ids = [pa.array(np.concatenate([np.empty(0, np.int32), *side])) for side in last]
-        links = pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(ids, ["a", "b"]))
+            if len(a) and len(b):
+                found, *ends = zip(*self.windows(a, b))
+                written[i] = ";".join(found)
+                for side, held in zip(last, ends):
+                    side.append(b"".join(held))
+                counts[:, i] = len(a), len(b), len(last[0][-1]) // 4
+        stops = np.concatenate([[0], np.cumsum(counts[2])]).astype(np.int32)
+        a, b = (np.frombuffer(b"".join(side), np.int32) for side in last)
+        ids = [pa.array((a + np.int64(FIRST)).astype(np.int32)), pa.array(b)]
+        links = pa.ListArray.from_arrays(stops, pa.StructArray.from_arrays(ids, ["a", "b"]))
         return [pa.array(counts[0]), pa.array(counts[1]), pa.array(written, pa.string()), links]
 
 

@@ -35,7 +35,7 @@ def groups_by_offset(tokenizers, text):
         return []
     data, sides = b" " + text.encode(), []
     for t in tokenizers:
-        ids = t.encode([text])[0]
+        ids = t.encode([text])[0].tolist()
         if b"".join(t.bytes[i] for i in ids) != data:
             return []
         sides.append(ids)
@@ -79,7 +79,7 @@ def test_byte_level_ids_match_the_definition(tokenizers):
     rng = random.Random(4)
     signs = "aeinrst'TSdlm \n\t09.,-\u00e9\u00fc\u00df\u6f22\U0001f600<|>_\u00a0\u0301"
     texts = [t for t in TEXTS if t] + ["".join(rng.choices(signs, k=rng.randrange(1, 200))) for _ in range(3000)]
-    assert tokenizers[0].encode(texts) == [plain.encode(f" {t}", add_special_tokens=False).ids for t in texts]
+    assert [ids.tolist() for ids in tokenizers[0].encode(texts)] == [plain.encode(f" {t}", add_special_tokens=False).ids for t in texts]
 
 
 def test_report_matches_counts_in_memory(spark, tokenizers, tmp_root):
