@@ -30,6 +30,9 @@ REJECTS = (
     "file_modified timestamp_ntz"
 )
 
+# One row per version of a landed file that a load has read.
+FILE_LOG = "file_path string, modified_at timestamp_ntz, source string, accepted bigint, rejected bigint"
+
 SILVER = (
     "sales_order_key bigint, order_id string, order_date date, customer_name string, "
     "phone_number string, mobile_key string, country string, region string, "

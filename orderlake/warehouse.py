@@ -20,6 +20,7 @@ TABLES: dict[str, tuple[str, tuple[str, ...]]] = {
     "bronze": (schemas.BRONZE, ("country",)),
     "bronze_rejects": (schemas.REJECTS, ("source",)),
     "load_log": ("batch_id bigint, file_path string, loaded_at timestamp_ntz", ()),
+    "file_log": (schemas.FILE_LOG, ()),
     "silver": (schemas.SILVER_STORED, ("country",)),
     "region_dim": (schemas.REGION_DIM, ()),
     "product_dim": (schemas.PRODUCT_DIM, ()),
@@ -63,6 +64,14 @@ class Warehouse:
             writer = writer.partitionBy(*parts)
         writer.parquet(self.path(table))
 
+    def insert(self, df: DataFrame, table: str) -> None:
+        """Append rows that name only some columns of ``table``; the others are NULL."""
+        ddl, _ = TABLES[table]
+        unknown = set(df.columns) - set(schemas.columns(ddl))
+        if unknown:
+            raise ValueError(f"{table} has no column {', '.join(sorted(unknown))}")
+        self.append(self.spark.createDataFrame([], ddl).unionByName(df, allowMissingColumns=True), table)
+
     def overwrite(self, df: DataFrame, table: str) -> None:
         ddl, parts = TABLES[table]
         writer = schemas.conform(df, ddl).write.mode("overwrite")
