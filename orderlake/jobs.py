@@ -289,6 +289,17 @@ orders_without_rate = _report(reports.orders_without_rate)
 date_bounds = _report(reports.date_bounds)
 approx_distinct_customers = _report(reports.approx_distinct_customers)
 approx_order_value_quantiles = _report(reports.approx_order_value_quantiles)
+customer_retention = _report(reports.customer_retention)
+
+
+def revenue_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's dollar revenue when it closed, and what later files have made of it."""
+    return reports.revenue_restatement(bronze_frame(spark, tables_dir, keyed=False), rates_frame(spark, tables_dir))
+
+
+def rate_quote_gaps_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each market's revenue was converted at a rate carried over from an earlier day."""
+    return reports.carried_rates(bronze_frame(spark, tables_dir, keyed=False), read_table(spark, tables_dir, "rate_quotes"))
 
 
 # ---------------------------------------------------------------- gold

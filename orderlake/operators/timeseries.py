@@ -69,3 +69,22 @@ def forward_fill(long: DataFrame, key_col: str, value_col: str) -> DataFrame:
         F.last(value_col, ignorenulls=True).over(w).alias(value_col),
         (F.col(value_col).isNull() & F.last(value_col, ignorenulls=True).over(w).isNotNull()).alias("filled"),
     )
+
+
+def as_of(dates: DataFrame, wide: DataFrame, value_cols: Sequence[str]) -> DataFrame:
+    """For each of ``dates`` (column ``date``), each series' last value on or before it.
+
+    Only days that are asked for or have a value are looked at, not every day between.
+    Adds ``<column>_since``, the day the value is from. Days after the last day of
+    ``wide`` have no values, and days before a series' first value none of it. There is
+    one row per distinct day, so the ordered window is small.
+    """
+    asked = dates.select("date").filter(F.col("date").isNotNull()).distinct().withColumn("asked", F.lit(True))
+    days = wide.select("date", *value_cols).join(asked, "date", "full")
+    upto = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    onwards = Window.orderBy("date").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    known = F.greatest(*[F.col(c).isNotNull().cast("int") for c in value_cols])
+    found = [F.last(c, ignorenulls=True).over(upto).alias(c) for c in value_cols]
+    since = [F.last(F.when(F.col(c).isNotNull(), F.col("date")), ignorenulls=True).over(upto).alias(f"{c}_since") for c in value_cols]
+    filled = days.select("date", "asked", F.max(known).over(onwards).alias("covered"), *found, *since)
+    return filled.filter("asked").select("date", *[F.when(F.col("covered") == 1, F.col(c)).alias(c) for c in filled.columns[3:]])

@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from orderlake import schemas
@@ -22,6 +22,7 @@ from orderlake.functions.calendar import calendar_columns, date_spine
 from orderlake.functions.product import product_parts
 from orderlake.operators import keys
 from orderlake.operators.joins import anti_join_null_safe, bounded, lookup_null_safe
+from orderlake.versions import VersionedWarehouse
 from orderlake.warehouse import Warehouse
 
 
@@ -198,3 +199,18 @@ def key_integrity(dims: dict[str, DataFrame], fact: DataFrame) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("table_name", "column_name", "kind", F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations"))
+
+
+def publish_checked(wh: VersionedWarehouse) -> list[Row]:
+    """Publish this run's star if all its keys hold, else drop it; returns the violated keys.
+
+    The check reads the new tables before anyone else can. After a refusal readers, and
+    ``wh`` itself, keep the tables published before.
+    """
+    dims = {d.table: wh.read(d.table) for d in DIMENSIONS}
+    violated = key_integrity(dims, wh.read("sales_fact")).filter("violations > 0").collect()
+    if violated:
+        wh.reopen()
+    else:
+        wh.publish()
+    return violated

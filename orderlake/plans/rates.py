@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake import schemas
 from orderlake.functions.casts import rate
 from orderlake.operators import timeseries
+from orderlake.session import spool
+from orderlake.versions import VersionedWarehouse
 
 # Currency code in a quote file name -> column of the daily rate table.
 CURRENCIES = ("EUR", "JPY")
@@ -98,6 +100,50 @@ def validated_rates(rate_sheet: DataFrame) -> DataFrame:
     return schemas.conform(typed, schemas.RATES)
 
 
+def rates_on(rate_quotes: DataFrame, dates: DataFrame) -> DataFrame:
+    """The daily rates of the given dates only, straight from the quotes, with the day each quote is from.
+
+    Values equal those of :func:`daily_rates`; dates outside the quoted period have no row.
+    """
+    found = timeseries.as_of(dates, aligned(rate_quotes), RATE_COLUMNS)
+    quoted = F.coalesce(*RATE_COLUMNS).isNotNull()
+    return found.filter(quoted).withColumn("usd2usd", F.lit(1))
+
+
+# Header of a quote history file, by position.
+QUOTE_FILE = "quote_date string, price string, open string, high string, low string, vol string, change_pct string"
+
+
+def read_quote_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of the quote history files in ``folder``; a line without exactly seven fields has its text in ``_corrupt_record``."""
+    return (
+        spark.read.schema(f"{QUOTE_FILE}, _corrupt_record string")
+        .option("header", True)
+        .option("pathGlobFilter", "*.csv")
+        .option("columnNameOfCorruptRecord", "_corrupt_record")
+        .csv(folder)
+        .select(F.col("_metadata.file_name").alias("file_name"), "*")
+    )
+
+
+def load_quote_files(wh: VersionedWarehouse, folder: str) -> None:
+    """Replace the rate table by the daily rates of the history files in ``folder``.
+
+    Every line is checked first. If one has too few or too many fields, or a date, price
+    or currency that does not convert, nothing is written and :class:`RateLoadError`
+    names the first such lines.
+    """
+    lines = spool(read_quote_files(wh.spark, folder), "quotes")
+    typed = quotes(lines.filter("_corrupt_record is null"))
+    unusable = typed.filter(F.col("quote_date").isNull() | F.col("price").isNull() | ~F.col("currency").isin(*CURRENCIES))
+    broken = [r[0] for r in lines.filter("_corrupt_record is not null").select("_corrupt_record").limit(3).collect()]
+    broken += [str(r) for r in unusable.limit(3).collect()]
+    if broken:
+        raise RateLoadError(f"quote files refused: {broken}")
+    wh.overwrite(daily_rates(lines), "rates")
+    wh.publish()
+
+
 def gap_report(rate_quotes: DataFrame) -> DataFrame:
     """Per currency: own-quote days, filled days, empty days and the longest unquoted run.
 

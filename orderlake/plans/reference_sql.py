@@ -397,3 +397,72 @@ select file_path, file_row_number, pct as discount_pct, total as expected_total,
   g_num = cast(cast((2 * x100 * 15 + 100) // 200 as decimal(38,2)) * 0.01 as decimal(12,2)) as tax_ok
 from e
 """
+
+# Settled rows of every version with their rate and dollar amount.
+CONVERTED_VERSIONS = f"""
+select *, {_usd('final_order_amount', 'rate')} as usd from (
+  select b.*, case b.country when 'CHN' then r.usd2jpy when 'FR' then r.usd2eur when 'US' then cast(r.usd2usd as decimal(10,4)) end as rate
+  from ({BRONZE_ROWS}) b left join ({RATES}) r on b.order_date = r.date
+  where payment_status = 'Paid' and shipping_status = 'Delivered'
+) v
+"""
+
+REVENUE_RESTATEMENT = f"""
+with versions as (
+  select * from ({CONVERTED_VERSIONS}) v
+), closes as (
+  select distinct date_trunc('month', order_date) as month,
+    date_trunc('month', order_date) + interval 1 month + interval 1 day as close
+  from versions where order_date is not null
+  union all select null, timestamp '9999-01-01'
+), known as (
+  select v.*, c.month as closed, max(_metadata_last_modified) over (partition by country, order_id, c.month) as newest
+  from versions v join closes c on v._metadata_last_modified < c.close
+), counted as (
+  select *, date_trunc('month', order_date) as month from known
+  where _metadata_last_modified = newest and order_date is not null
+    and (closed is null or closed = date_trunc('month', order_date))
+)
+select country, cast(month as date) as month,
+  cast(coalesce(sum(usd) filter (where closed is not null), 0) as decimal(20,2)) as reported_us_revenue,
+  cast(coalesce(sum(usd) filter (where closed is null), 0) as decimal(20,2)) as current_us_revenue,
+  cast(coalesce(sum(usd) filter (where closed is null), 0) - coalesce(sum(usd) filter (where closed is not null), 0) as decimal(20,2)) as restated
+from counted group by country, month
+"""
+
+RATE_QUOTE_GAPS_BY_MARKET = f"""
+with latest as (
+  select * from (
+    select *, max(_metadata_last_modified) over (partition by country, order_id) as newest
+    from ({BRONZE_ROWS}) b where payment_status = 'Paid' and shipping_status = 'Delivered'
+  ) s where _metadata_last_modified = newest
+), rated as (
+  select l.*, case l.country when 'CHN' then r.usd2jpy when 'FR' then r.usd2eur when 'US' then cast(r.usd2usd as decimal(10,4)) end as rate,
+    l.country <> 'US' and not exists (
+      select 1 from ({QUOTES}) q
+      where q.quote_date = l.order_date and q.currency = case l.country when 'CHN' then 'JPY' else 'EUR' end
+    ) as unquoted
+  from latest l left join ({DAILY_RATES}) r on l.order_date = r.date
+), priced as (
+  select *, {_usd('final_order_amount', 'rate')} as usd, rate is not null and unquoted as filled from rated
+)
+select country, count(*) as orders, count(*) filter (where filled) as filled_orders,
+  count(*) filter (where rate is null) as unrated_orders,
+  cast(coalesce(sum(usd), 0) as decimal(20,2)) as us_revenue,
+  cast(coalesce(sum(usd) filter (where filled), 0) as decimal(20,2)) as filled_us_revenue
+from priced group by country
+"""
+
+CUSTOMER_RETENTION = f"""
+with dated as (
+  select country, to_json([customer_name, phone_number, shipping_address, region]) as customer, date_trunc('month', order_date) as month
+  from ({SILVER_ROWS}) s where order_date is not null
+), cohorts as (
+  select country, customer, min(month) as cohort from dated group by all
+), active as (
+  select d.country, c.cohort, cast(datediff('month', c.cohort, d.month) as integer) as months_since, count(distinct d.customer) as customers
+  from dated d join cohorts c on d.country = c.country and d.customer = c.customer group by all
+)
+select a.country, cast(a.cohort as date) as cohort_month, a.months_since, a.customers, z.n as cohort_size
+from active a join (select country, cohort, count(*) as n from cohorts group by all) z on a.country = z.country and a.cohort = z.cohort
+"""

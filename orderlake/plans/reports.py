@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.calendar import date_spine
+from orderlake.plans import silver
 from orderlake.plans.gold import promo_code
+from orderlake.plans.rates import rates_on
 
 MONEY = "decimal(20,2)"
 CUSTOMER = ("customer_name", "phone_number", "shipping_address")
@@ -178,3 +180,69 @@ def approx_order_value_quantiles(silver: DataFrame, accuracy: int = 10000) -> Da
         .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
         .select("country", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
     )
+
+
+def revenue_restatement(bronze: DataFrame, rates: DataFrame) -> DataFrame:
+    """Each month's dollar revenue as reported when the month closed, and as it is known now.
+
+    A month closes after the first day of the next one. A settled version counts from
+    its arrival until a later one of the same order arrives, so one pass over all versions
+    gives both figures. Rows of one version are added up first: orders without an id, of
+    which there may be very many, weigh no more than the files they came in.
+    """
+    rows = silver.converted(silver.settled(bronze), rates)
+    order = ("country", "order_id")
+    versions = rows.groupBy(*order, silver.VERSION, F.trunc("order_date", "month").alias("month")).agg(
+        F.coalesce(_sum("us_total_order_amount"), F.lit(0)).alias("revenue")
+    )
+    at = F.unix_micros(F.col(silver.VERSION).cast("timestamp"))
+    later = Window.partitionBy(*order).orderBy(at).rangeBetween(1, Window.unboundedFollowing)
+    replaced = versions.withColumn("replaced", F.min(silver.VERSION).over(later)).filter(F.col("month").isNotNull())
+    closes = F.date_add(F.add_months("month", 1), 1).cast("timestamp_ntz")
+    reported = (F.col(silver.VERSION) < closes) & (F.col("replaced").isNull() | (F.col("replaced") >= closes))
+    current = F.col("replaced").isNull()
+
+    def revenue(counts: F.Column) -> F.Column:
+        return F.sum(F.when(counts, F.col("revenue")).otherwise(0)).cast(MONEY)
+
+    return (
+        replaced.filter(reported | current)
+        .groupBy("country", "month")
+        .agg(revenue(reported).alias("reported_us_revenue"), revenue(current).alias("current_us_revenue"))
+        .withColumn("restated", (F.col("current_us_revenue") - F.col("reported_us_revenue")).cast(MONEY))
+    )
+
+
+def carried_rates(bronze: DataFrame, rate_quotes: DataFrame) -> DataFrame:
+    """Per market: orders and revenue converted at a rate carried over from an earlier day.
+
+    Rates are looked up for the days that have orders, straight from the quotes.
+    """
+    days = rates_on(rate_quotes, silver.settled(bronze).select(F.col("order_date").alias("date")))
+    own = F.when(F.col("country") == "CHN", F.col("usd2jpy_since")).when(F.col("country") == "FR", F.col("usd2eur_since"))
+    rows = silver.silver_rows(bronze, days).join(F.broadcast(days.select("date", "usd2jpy_since", "usd2eur_since")), F.col("order_date") == F.col("date"), "left")
+    carried = F.col("exchange_rate").isNotNull() & F.coalesce(own < F.col("order_date"), F.lit(False))
+    none = F.lit(0).cast(MONEY)
+    return rows.groupBy("country").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(carried).alias("filled_orders"),
+        F.count_if(F.col("exchange_rate").isNull()).alias("unrated_orders"),
+        F.coalesce(_sum("us_total_order_amount"), none).alias("us_revenue"),
+        F.coalesce(F.sum(F.when(carried, F.col("us_total_order_amount"))).cast(MONEY), none).alias("filled_us_revenue"),
+    )
+
+
+def customer_retention(silver_rows: DataFrame) -> DataFrame:
+    """How many customers of each first month order again in later months.
+
+    Customers are told apart as in the customer dimension, NULL equal to NULL. Their
+    orders are reduced to months first, so a customer with very many orders has no more
+    rows than others.
+    """
+    customer = ("country", "region", *CUSTOMER)
+    active = silver_rows.filter(F.col("order_date").isNotNull()).select(*customer, F.trunc("order_date", "month").alias("month")).distinct()
+    since = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy(*customer)))
+    months = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    counts = since.groupBy("country", "cohort_month", months.cast("int").alias("months_since")).agg(F.count(F.lit(1)).alias("customers"))
+    cohort = Window.partitionBy("country", "cohort_month")
+    return counts.withColumn("cohort_size", F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(cohort))

@@ -1,9 +1,9 @@
 """Silver: the latest settled version of each order, converted to US dollars.
 
 One plan for all markets: the status filter is pushed into the bronze scan,
-the latest version per (country, order_id) is found without a per-key
-window (see :mod:`orderlake.operators.latest`), and the small daily rate
-table is broadcast into the join.
+the latest version per (country, order_id) is the first rank of a window (see
+:mod:`orderlake.operators.latest`), and the small daily rate table is broadcast
+into the join.
 """
 
 from __future__ import annotations
@@ -74,8 +74,12 @@ def latest_settled(bronze: DataFrame) -> DataFrame:
 
 def silver_rows(bronze: DataFrame, rates: DataFrame) -> DataFrame:
     """Silver rows in stored form (22 columns plus the version)."""
-    latest = tag_markets(latest_settled(bronze))
-    joined = with_rates(latest, rates)
+    return converted(latest_settled(bronze), rates)
+
+
+def converted(bronze: DataFrame, rates: DataFrame) -> DataFrame:
+    """Bronze rows in the form of silver ones, in dollars at the rate of their day; all rows are kept."""
+    joined = with_rates(tag_markets(bronze), rates)
     rate = market_rate(F.col("country")).cast("decimal(15,7)")
     out = joined.select(
         "sales_order_key",

@@ -46,6 +46,9 @@ CASES = {
     "top_customers": (jobs.top_customers, ref.TOP_CUSTOMERS),
     "daily_revenue_rolling": (jobs.daily_revenue_rolling, ref.DAILY_REVENUE_ROLLING),
     "status_regressions": (jobs.status_regressions, ref.STATUS_REGRESSIONS),
+    "revenue_restatement": (jobs.revenue_restatement, ref.REVENUE_RESTATEMENT),
+    "rate_quote_gaps_by_market": (jobs.rate_quote_gaps_by_market, ref.RATE_QUOTE_GAPS_BY_MARKET),
+    "customer_retention": (jobs.customer_retention, ref.CUSTOMER_RETENTION),
     "price_check": (jobs.price_check, ref.PRICE_CHECK),
 }
 
