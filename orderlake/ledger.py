@@ -88,9 +88,17 @@ class Ledger:
                 continue
 
 
-def reserve_keys(ledger: Ledger, n: int) -> int:
+def reserve_keys(ledger: Ledger, n: int, owner: str = "", above: Callable[[], int] = lambda: 0) -> int:
     """Reserve ``n`` keys that no other caller gets; they follow the returned number.
 
-    Keys that a failed job has reserved are never used.
+    If the last range has the same ``owner`` (and it is named) and size, it is given again:
+    a batch that is repeated gets the keys it had. ``above`` gives the largest key in use and
+    is only asked for the first range. Keys that a failed job has reserved stay unused.
     """
-    return ledger.add(lambda last: {"reserved": last.get("reserved", 0) + n})["reserved"] - n
+
+    def next_range(last: dict[str, Any]) -> dict[str, Any]:
+        if owner and (last.get("owner"), last.get("size")) == (owner, n):
+            return last
+        return {"reserved": (last["reserved"] if last else above()) + n, "size": n, "owner": owner}
+
+    return ledger.add(next_range)["reserved"] - n

@@ -146,13 +146,13 @@ def load_market(wh: Warehouse, raw: DataFrame, country: str, batch_id: int | Non
     market(country)
     log = wh.read("load_log")
     fresh = unloaded(raw, log)
-    files = fresh.select("file_path").distinct().persist()
-    n_files = files.count()
+    files = fresh.groupBy("file_path").agg(F.max("file_row_number").alias("size")).persist()
+    n_files, n_records = files.agg(F.count(F.lit(1)), F.sum("size")).first()
     before = wh.count("bronze")
     if n_files == 0:
         files.unpersist()
         return LoadReport(country, before, before, 0, 0)
-    start = keys.max_key(wh.read("bronze"), "sales_order_key")
+    start = wh.reserve_keys(n_records)
     # Rows are counted while they are written, not by re-reading the tables.
     written, set_aside = Observation("accepted"), Observation("rejected")
     stored = wh.read("bronze").filter(F.col("country") == country).select(F.col("_metadata_file_name").alias("file_path"))

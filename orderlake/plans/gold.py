@@ -23,7 +23,7 @@ from orderlake.functions.product import product_parts
 from orderlake.operators import keys
 from orderlake.operators.joins import anti_join_null_safe, bounded, lookup_null_safe
 from orderlake.versions import VersionedWarehouse
-from orderlake.warehouse import Warehouse
+from orderlake.warehouse import TABLES, Warehouse
 
 
 def promo_code(c: F.Column) -> F.Column:
@@ -157,7 +157,8 @@ def refresh(wh: Warehouse, silver: DataFrame) -> dict:
     """Extend all six dimensions, then rebuild the fact from the stored keys.
 
     Returns per dimension (rows added, written), the rows left out of the
-    fact for lacking an order date, and each gold table's size.
+    fact for lacking an order date, and each gold table's size. The table
+    ``fact_counts`` keeps the fact's size and the rows left out.
     """
     silver = silver.persist()
     try:
@@ -169,6 +170,7 @@ def refresh(wh: Warehouse, silver: DataFrame) -> dict:
         silver.unpersist()
     sizes = {d.table: wh.count(d.table) for d in DIMENSIONS}
     sizes["sales_fact"] = wh.count("sales_fact")
+    wh.overwrite(wh.spark.createDataFrame([(sizes["sales_fact"], undated)], TABLES["fact_counts"][0]), "fact_counts")
     return {"added": added, "undated": undated, "sizes": sizes}
 
 

@@ -64,10 +64,11 @@ def load_landed(wh: Warehouse, root: str, country: str) -> bronze.LoadReport:
 
 
 def build_silver(wh: Warehouse) -> DataFrame:
-    """Recompute silver from bronze and rates and overwrite it; returns per-market counts."""
+    """Recompute silver from bronze and rates and overwrite it; stores and returns settled and surviving rows per market."""
     b = wh.read("bronze")
     wh.overwrite(silver.silver_rows(b, wh.read("rates")), "silver")
-    return silver.dedup_counts(b)
+    wh.overwrite(silver.dedup_counts(b), "silver_counts")
+    return wh.read("silver_counts")
 
 
 def refresh_warehouse(wh: Warehouse, raw: DataFrame, rate_sheet: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ A file stream source keeps, in its checkpoint, the set of files it has
 taken; each micro-batch is typed and keyed like a batch load and written by
 ``foreachBatch`` into its own folder ``bronze/ingest_batch=<stream>-<id>/``
 in overwrite mode. A micro-batch replayed after a crash (written but not yet
-committed) rewrites the same folder with the same keys, because its key
-offset is taken from earlier folders only. Rejected records go to
+committed) rewrites the same folder with the same keys, because the range of
+keys reserved for it is on record. Rejected records go to
 ``bronze_rejects`` the same way.
 
 Silver can be maintained in the same micro-batch: the batch's new settled
@@ -17,7 +17,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,23 +38,6 @@ def record_stream(spark: SparkSession, path: str, max_files: int = 1) -> DataFra
     )
 
 
-def _partitioned(wh: Warehouse, table: str) -> DataFrame | None:
-    try:
-        return wh.spark.read.parquet(wh.path(table))
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err) or "Path does not exist" in str(err):
-            return None
-        raise
-
-
-def _start_key(wh: Warehouse, own_batch: str) -> int:
-    existing = _partitioned(wh, "bronze")
-    if existing is None:
-        return 0
-    row = existing.filter(F.col(BATCH_COL) != F.lit(own_batch)).agg(F.max("sales_order_key").alias("m")).first()
-    return int(row["m"] or 0)
-
-
 def write_batch(
     wh: Warehouse,
     raw: DataFrame,
@@ -70,7 +52,8 @@ def write_batch(
     if skip is not None:
         raw = raw.join(bounded(skip.select("file_path").distinct()), "file_path", "left_anti")
     raw = raw.persist()
-    start = _start_key(wh, batch)
+    sizes = raw.groupBy("file_path").agg(F.max("file_row_number").alias("size"))
+    start = wh.reserve_keys(sizes.agg(F.sum("size")).first()[0] or 0, batch)
     accepted = bronze.accepted(raw, None, start)
     (
         schemas.conform(accepted, schemas.BRONZE)

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake import schemas
-from orderlake.ledger import Ledger, Taken, reserve_keys
+from orderlake.ledger import Ledger, Taken
 from orderlake.warehouse import TABLES, Warehouse
 
 
@@ -27,7 +27,6 @@ class VersionedWarehouse(Warehouse):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root.rstrip("/"))
         self._versions = Ledger(spark, f"{self.root}/_versions")
-        self._keys = Ledger(spark, f"{self.root}/_keys")
         self.reopen()
 
     def reopen(self) -> None:
@@ -44,10 +43,6 @@ class VersionedWarehouse(Warehouse):
         self.version += 1
         return self.version
 
-    def reserve_keys(self, n: int) -> int:
-        """Reserve ``n`` surrogate keys above the returned number, for this run alone."""
-        return reserve_keys(self._keys, n)
-
     def read(self, table: str) -> DataFrame:
         return self.read_folders(table, self.folders.get(table, []))
 

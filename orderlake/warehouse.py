@@ -11,8 +11,10 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake import schemas
+from orderlake.ledger import Ledger, reserve_keys
 
 # Table name -> (DDL, partition columns).
 TABLES: dict[str, tuple[str, tuple[str, ...]]] = {
@@ -29,6 +31,8 @@ TABLES: dict[str, tuple[str, tuple[str, ...]]] = {
     "payment_dim": (schemas.PAYMENT_DIM, ()),
     "date_dim": (schemas.DATE_DIM, ()),
     "sales_fact": (schemas.SALES_FACT, ()),
+    "silver_counts": ("country string, settled_rows bigint, latest_rows bigint, distinct_orders bigint", ()),
+    "fact_counts": ("fact_rows bigint, undated_rows bigint", ()),
     "daily_revenue": ("country string, order_date date, orders bigint, revenue_usd decimal(20,2)", ("country",)),
 }
 
@@ -57,6 +61,18 @@ class Warehouse:
     def count(self, table: str) -> int:
         return self.read(table).count()
 
+    def reserve_keys(self, n: int, owner: str = "") -> int:
+        """Reserve ``n`` bronze keys above the returned number, which no other load gets.
+
+        The next free key is on record, so bronze is not searched for its largest one,
+        except by the first load into a table that has none on record.
+        """
+
+        def largest() -> int:
+            return self.read("bronze").agg(F.max("sales_order_key")).first()[0] or 0
+
+        return reserve_keys(Ledger(self.spark, f"{self.root.rstrip('/')}/_keys"), n, owner, largest)
+
     def append(self, df: DataFrame, table: str) -> None:
         ddl, parts = TABLES[table]
         writer = schemas.conform(df, ddl).write.mode("append")

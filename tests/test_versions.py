@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -30,11 +29,22 @@ def test_record_numbers_are_taken_once(spark, tmp_root):
     assert len([p for p in Path(tmp_root, "numbers").iterdir() if not p.name.startswith(".")]) == 5
 
 
-def test_key_ranges_of_jobs_at_once_do_not_overlap(spark, tmp_root):
-    ledgers = [Ledger(spark, f"{tmp_root}/keys") for _ in range(4)]
-    with ThreadPoolExecutor(4) as pool:
-        starts = list(pool.map(lambda i: reserve_keys(ledgers[i % 4], 10), range(20)))
-    assert sorted(starts) == list(range(0, 200, 10))
+def test_key_ranges_of_jobs_at_once_do_not_overlap(spark, tmp_root, monkeypatch):
+    one, two = (Ledger(spark, f"{tmp_root}/keys") for _ in range(2))
+    assert reserve_keys(one, 10, above=lambda: 7) == 7
+    last = two.last
+
+    def overtaken():
+        # Another job reserves keys after this one has looked.
+        number = last()
+        monkeypatch.setattr(two, "last", last)
+        assert reserve_keys(one, 5) == 17
+        return number
+
+    monkeypatch.setattr(two, "last", overtaken)
+    assert reserve_keys(two, 3, "batch 1") == 22
+    assert reserve_keys(one, 3, "batch 1") == 22
+    assert reserve_keys(one, 3, "batch 2") == 25
 
 
 def test_readers_see_whole_versions(spark, tmp_root):

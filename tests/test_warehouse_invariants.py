@@ -20,6 +20,9 @@ def test_refresh_invariants_and_rerun(spark, tmp_root):
     assert counts["bronze"] + counts["bronze_rejects"] == raw.count()
     s = wh.read("silver")
     assert counts["sales_fact"] == s.filter(F.col("order_date").isNotNull()).count()
+    undated = s.filter(F.col("order_date").isNull()).count()
+    assert wh.read("fact_counts").collect() == [(counts["sales_fact"], undated)]
+    assert wh.read("silver_counts").agg(F.sum("latest_rows")).first()[0] == s.count()
     fact_usd = wh.read("sales_fact").agg(F.sum("us_total_order_amount")).first()[0]
     silver_usd = s.filter(F.col("order_date").isNotNull()).agg(F.sum("us_total_order_amount")).first()[0]
     assert fact_usd == silver_usd
