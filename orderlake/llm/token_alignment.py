@@ -64,8 +64,8 @@ class ByteLevelTokenizer:
         self.model = Encoding("byte-level", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Token ids of a space and each text. Such tokens always spell the text."""
-        return [self.model.encode_to_numpy(f" {t}", disallowed_special=()).astype(np.int32) for t in texts]
+        """Token ids of a space and each text, which they always spell."""
+        return [self.model.encode_to_numpy(f" {t}", disallowed_special=()) for t in texts]
 
 
 class PieceTokenizer:
@@ -81,12 +81,8 @@ class PieceTokenizer:
         ]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Token ids of a space and each text; none for a text that they would not spell."""
-        out = []
-        for text, ids in zip(texts, self.model.encode(texts, num_threads=1)):
-            spelled = b"".join(map(self.bytes.__getitem__, ids)) == b" " + text.encode()
-            out.append(np.array(ids if spelled else [], np.int32))
-        return out
+        """Token ids of a space and each text. The model may rewrite a text first, so they need not spell it."""
+        return self.model.encode(texts, return_type="numpy", num_threads=1)
 
 
 @cache
@@ -95,7 +91,10 @@ def _tokenizer(definition: bytes, is_json: bool) -> ByteLevelTokenizer | PieceTo
 
 
 class Aligner:
-    """Cuts token ids of two tokenizers into the smallest groups that stand for the same bytes."""
+    """Cuts token ids of two tokenizers into the smallest groups that stand for the same bytes.
+
+    The first tokenizer's tokens must spell every text.
+    """
 
     def __init__(self, a: ByteLevelTokenizer | PieceTokenizer, b: ByteLevelTokenizer | PieceTokenizer):
         self.sides = a, b
@@ -106,9 +105,15 @@ class Aligner:
         self.seen: dict[bytes, tuple[str, bytes, bytes]] = {}
 
     def _window(self, key: bytes) -> tuple[str, bytes, bytes]:
-        """A new window in writing, and the last ids of its groups on both sides, as they stand in ``key``."""
+        """A new window in writing, and the last ids of its groups on both sides, as they stand in ``key``.
+
+        If both sides spell different bytes, ``same`` is turned off and nothing is remembered.
+        """
         ids = memoryview(key).cast("i").tolist()
-        (a_width, b_width), names = self.widths, self.names
+        (a_width, b_width), names, (a_side, b_side) = self.widths, self.names, self.sides
+        if b"".join([a_side.bytes[t + FIRST] for t in ids if t < 0]) != b"".join([b_side.bytes[t] for t in ids if t >= 0]):
+            self.same = False
+            return "", b"", b""
         if len(ids) == 2:
             made = self.seen[key] = f"{names[ids[0] + FIRST]}|{names[ids[1]]}", key[:4], key[4:]
             return made
@@ -135,7 +140,7 @@ class Aligner:
         return made
 
     def windows(self, a: np.ndarray, b: np.ndarray) -> list[tuple[str, bytes, bytes]]:
-        """The windows of a text with the given tokens, in order."""
+        """The windows of a text with the given tokens, in order; none if the tokens spell different texts."""
         starts, marked = [], []
         for ids, width, spaced in zip((a, b), self.offsets, self.spaced):
             mark = np.flatnonzero(spaced[ids])
@@ -143,15 +148,18 @@ class Aligner:
             starts.append((np.cumsum(steps) - steps)[mark])
             marked.append(mark)
         _, *shared = np.intersect1d(*starts, assume_unique=True, return_indices=True)
-        # The text begins with a space, which is the first anchor.
         i, k = (np.append(mark[at], len(ids)) for mark, at, ids in zip(marked, shared, (a, b)))
+        # The text begins with a space, which is the first anchor.
+        if i[0] or k[0]:
+            return []
         # Ids of both sides, window by window, so that a slice holds a window's ids.
         both = np.empty(len(a) + len(b), np.int32)
-        both[np.arange(len(a)) + np.repeat(k[:-1], np.diff(i))] = a - np.int64(FIRST)
+        both[np.arange(len(a)) + np.repeat(k[:-1], np.diff(i))] = a.astype(np.int64) - FIRST
         both[np.arange(len(b)) + np.repeat(i[1:], np.diff(k))] = b
         data, cuts = both.tobytes(), ((i + k) * 4).tolist()
-        seen, new = self.seen.get, self._window
-        return [seen(key := data[start:stop]) or new(key) for start, stop in pairwise(cuts)]
+        seen, new, self.same = self.seen.get, self._window, True
+        found = [seen(key := data[start:stop]) or new(key) for start, stop in pairwise(cuts)]
+        return found if self.same else []
 
     def align(self, texts: list[str | None]) -> list[pa.Array]:
         """For each text: its tokens on both sides, its groups in writing, and their last tokens as links."""
@@ -160,8 +168,9 @@ class Aligner:
         given = [i for i, t in enumerate(texts) if t]
         counts, written, last = np.zeros((3, len(texts)), np.int64), [""] * len(texts), ([], [])
         for i, a, b in zip(given, *(side.encode([texts[i] for i in given]) for side in self.sides)):
-            if len(a) and len(b):
-                found, *ends = zip(*self.windows(a, b))
+            windows = self.windows(a, b)
+            if windows:
+                found, *ends = zip(*windows)
                 written[i] = ";".join(found)
                 for side, held in zip(last, ends):
                     side.append(b"".join(held))

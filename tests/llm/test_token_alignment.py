@@ -71,6 +71,21 @@ def test_groups_match_offsets(spark, tokenizers, monkeypatch):
         assert [(g["a"], g["b"]) for g in links] == [(a[-1], b[-1]) for a, b in groups_by_offset(tokenizers, text)]
 
 
+def test_texts_that_a_tokenizer_rewrites_have_no_tokens(tokenizers):
+    aligner = token_alignment.Aligner(*tokenizers)
+
+    class Rewriting(PieceTokenizer):
+        def encode(self, texts):
+            return super().encode([t.replace("lost", "").replace("swap", "paws") for t in texts])
+
+    aligner.sides[1].__class__ = Rewriting
+    try:
+        found = aligner.align(["all is well", "lost at first", "at last lost", "a swap here", "lost", "all is well"])
+    finally:
+        aligner.sides[1].__class__ = PieceTokenizer
+    assert [n > 0 for n in found[0].to_pylist()] == [True, False, False, False, False, True]
+
+
 def test_byte_level_ids_match_the_definition(tokenizers):
     from tokenizers import Tokenizer
 
