@@ -95,14 +95,15 @@ def written_out(documents: DataFrame, mixed: DataFrame, text: str = "text") -> D
     """The rows of the mix: each document as often as it is taken, with ``copy`` counting from 1.
 
     A copy that the budget cuts holds the first words of the text, joined by spaces.
+    A column ``copy`` of ``documents`` is replaced.
     """
-    taken = mixed.filter("taken > 0").select(F.col("doc_id").alias("_id"), "taken", F.col("size").alias("_size"))
+    taken = mixed.filter("taken > 0").select(F.col("doc_id").alias("_id"), F.col("taken").alias("_taken"), F.col("size").alias("_size"))
     words = F.regexp_extract_all(F.col(text), F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))
-    rest = F.col("taken") - (F.col("copy") - 1) * F.col("_size")
+    rest = F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")
     cut = F.when(rest >= F.col("_size"), F.col(text)).otherwise(F.array_join(F.slice(words, 1, rest.cast("int")), " "))
     return (
         documents.join(taken, F.col("doc_id") == F.col("_id"))
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("_size")).cast("int"))))
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("int"))))
         .withColumn(text, cut)
-        .select(*documents.columns, "copy")
+        .select(*[c for c in documents.columns if c != "copy"], F.col("_copy").alias("copy"))
     )

@@ -88,7 +88,7 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = read_table(spark, tables_dir, "labels").select("doc_id", F.when(F.col("quality") == 0, 0.5).alias("quality"))
     sized = read_table(spark, tables_dir, "documents").select("doc_id", "source", word_count("text").alias("size"))
     mixed = mix_sources(sized.join(labels, "doc_id", "left"), SOURCE_WEIGHTS)
-    return mixed.select("doc_id", "source", "size", "source_size", "target", "taken")
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

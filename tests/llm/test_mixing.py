@@ -57,3 +57,18 @@ def test_written_out(spark):
     got = sorted((r.doc_id, r.copy, r.text) for r in written_out(docs, mixed).collect())
     assert got == [(1, 1, "a b  c"), (1, 2, "a b  c"), (1, 3, "a"), (3, 1, " d e")]
     assert [r.n for r in docs.select(word_count("text").alias("n")).collect()] == [3, 0, 2]
+
+
+def test_written_mix_of_documents_with_clashing_names(spark):
+    documents = spark.createDataFrame([(1, "a b c", 9, 9), (2, None, 9, 9)], "doc_id long, text string, taken int, copy int")
+    sized = documents.select("doc_id", word_count("text").alias("size"))
+    mixed = sized.selectExpr("doc_id", "size", "size * 2 - 1 as taken")
+    got = written_out(documents, mixed).orderBy("copy")
+    assert (got.columns, [tuple(r) for r in got.collect()]) == (documents.columns, [(1, "a b c", 9, 1), (1, "a b", 9, 2)])
+
+
+def test_mix_of_an_empty_table_and_of_repeated_rows(spark):
+    schema = "doc_id long, source string, size long, quality double"
+    assert mix_sources(spark.createDataFrame([], schema), (1.0,)).collect() == []
+    twice = mix_sources(spark.createDataFrame([(7, "s", 10, 1.0)] * 2, schema), (1.0,)).collect()
+    assert [(r.source_size, r.taken) for r in twice] == [(20, 10)] * 2

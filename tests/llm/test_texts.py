@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import time
+
 import pyarrow as pa
 
-from orderlake.llm.html_text import infer_wrapper, main_text, page_tokens
+from orderlake.llm.html_text import Places, infer_wrapper, main_text, page_tokens, read_article
 from orderlake.llm.spot_signatures import as_text, likeness, signatures
 
 
@@ -28,7 +30,8 @@ def test_article_text(spark):
 
 
 def test_wrapper_marks_slots_and_optional_parts():
-    pages = [list(page_tokens(page(t, ["same", t], x))) for t, x in (("A", ""), ("B", "<hr>"), ("C", ""))]
+    places = Places()
+    pages = [list(page_tokens(page(t, ["same", t], x), places)) for t, x in (("A", ""), ("B", "<hr>"), ("C", ""))]
     wrapper = infer_wrapper(pages)
     texts = {p.token.text: p.slot for p in wrapper if not p.token.mark}
     assert texts["A"] and not texts["same"] and not texts["First!"]
@@ -43,3 +46,29 @@ def test_signatures():
     assert 0.5 < likeness(sets[0], sets[2]) < 1 and likeness(sets[0], sets[3]) == 0
     assert [len(s) for s in sets[3:]] == [1, 0, 0, 0] and likeness(sets[4], sets[5]) == 1
     assert likeness(sets[0], sets[3], 0.8) == 0
+
+
+def test_what_stands_after_a_notice_or_a_head_stays():
+    body = (
+        "<article><div class='article-header'><h1>Head</h1></div><p>One.</p><p class='notice'>Cookies!</p><p>Two.</p>"
+        "<h2 class='section-header'>Part</h2><p class=notice>More cookies<p>Three.<ul><li class=ad>Buy<li>Item</ul><p>Four.</article>"
+    )
+    for page_ in (f"<body><div class='site-header'>Site</div>{body}</body>", body.replace("article>", "div>")):
+        assert read_article(page_, ()) == "Head\nOne.\nTwo.\nPart\nThree.\nItem\nFour."
+
+
+def test_long_pages_are_read_whole_and_fast():
+    rows = [f"cell {i}" for i in range(50_000)]
+    started = time.monotonic()
+    assert read_article("<table>" + "".join(f"<tr><td>{r}" for r in rows), ()) == "\n".join(rows)
+    assert read_article("<div>" * 30_000 + "deep", ()) == "deep"
+    for broken in ("<a " * 60_000, "<a b='" * 60_000, "<p class=x>" * 60_000):
+        read_article(broken, ())
+    assert time.monotonic() - started < 20
+
+
+def test_empty_pages_and_clashing_names(spark):
+    schema = "page_id long, url string, html string, text string, host string, element int"
+    assert main_text(spark.createDataFrame([], schema)).collect() == []
+    got = main_text(spark.createDataFrame([(1, "http://h.example/1", "<p>New", "old", "x", 3)], schema)).first()
+    assert (got.text, got.host, got.element) == ("New", "x", 3)
