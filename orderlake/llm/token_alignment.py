@@ -18,14 +18,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from orderlake.llm.hashing import pieces
 
-REMEMBERED = 300_000  # windows a worker keeps before it starts afresh
-FIRST = 1 << 31  # taken from ids of the first tokenizer to tell them apart in a window
+REMEMBERED = 200_000  # windows a worker keeps before it starts afresh
 FOUND = {"n_a": "bigint", "n_b": "bigint", "alignment": "string", "links": "array<struct<a:int,b:int>>"}
 # How byte-level tokenizers split a text before they merge bytes.
 BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -98,51 +97,48 @@ class Aligner:
 
     def __init__(self, a: ByteLevelTokenizer | PieceTokenizer, b: ByteLevelTokenizer | PieceTokenizer):
         self.sides = a, b
-        self.widths = [[len(t) for t in side.bytes] for side in self.sides]
-        self.offsets = [np.array(width, np.int64) for width in self.widths]
+        self.widths = [np.array([len(t) for t in side.bytes], np.int64) for side in self.sides]
         self.spaced = [np.array([t[:1] == b" " for t in side.bytes]) for side in self.sides]
-        self.names = [str(i) for i in range(max(map(len, self.widths)))]
+        self.a_size = len(a.bytes)
+        # Each id in writing after every sign that may stand before it.
+        self.written = [f"{sign}{i}" for signs, side in zip((("", ",", ";"), (",", "|")), self.sides) for sign in signs for i in range(len(side.bytes))]
         self.seen: dict[bytes, tuple[str, bytes, bytes]] = {}
 
-    def _window(self, key: bytes) -> tuple[str, bytes, bytes]:
-        """A new window in writing, and the last ids of its groups on both sides, as they stand in ``key``.
+    def _learn(self, new: list[bytes]) -> bool:
+        """Align new windows of a text: each in writing, and the last ids of its groups on both sides.
 
-        If both sides spell different bytes, ``same`` is turned off and nothing is remembered.
+        False, and nothing is remembered, if the two sides spell different bytes.
         """
-        ids = memoryview(key).cast("i").tolist()
-        (a_width, b_width), names, (a_side, b_side) = self.widths, self.names, self.sides
-        if b"".join([a_side.bytes[t + FIRST] for t in ids if t < 0]) != b"".join([b_side.bytes[t] for t in ids if t >= 0]):
-            self.same = False
-            return "", b"", b""
-        if len(ids) == 2:
-            made = self.seen[key] = f"{names[ids[0] + FIRST]}|{names[ids[1]]}", key[:4], key[4:]
-            return made
-        groups, a_last, b_last = [], [], []
-        i = a_end = b_end = 0
-        j = next(place for place, token in enumerate(ids) if token >= 0)
-        n, ours, theirs = j, [], []
-        while i < n:
-            token = ids[i] + FIRST
-            ours.append(names[token])
-            a_end += a_width[token]
-            i += 1
-            while b_end < a_end:
-                token = ids[j]
-                theirs.append(names[token])
-                b_end += b_width[token]
-                j += 1
-            if a_end == b_end:
-                groups.append(f"{','.join(ours)}|{','.join(theirs)}")
-                a_last.append(key[4 * i - 4 : 4 * i])
-                b_last.append(key[4 * j - 4 : 4 * j])
-                ours, theirs = [], []
-        made = self.seen[key] = ";".join(groups), b"".join(a_last), b"".join(b_last)
-        return made
+        ids = np.frombuffer(b"".join(new), np.int32)
+        tokens = ids[ids < 0] + np.int32(self.a_size), ids[ids >= 0]
+        spelled = [b"".join(map(side.bytes.__getitem__, held.tolist())) for side, held in zip(self.sides, tokens)]
+        if spelled[0] != spelled[1]:
+            return False
+        ends = [np.cumsum(width[held]) for width, held in zip(self.widths, tokens)]
+        _, *last = np.intersect1d(*ends, assume_unique=True, return_indices=True)
+        stops = np.cumsum([len(key) // 4 for key in new])
+        a_stops = np.cumsum(ids < 0)[stops - 1]  # tokens of the first side up to the end of each window
+        # Where groups begin, and how many tokens of the other side are written before each token.
+        first, group = [np.zeros(len(held), np.int64) for held in tokens], []
+        for begins, at in zip(first, last):
+            begins[np.append(0, at[:-1] + 1)] = 1
+            group.append(np.cumsum(begins) - 1)
+        codes = np.empty(len(ids), np.int64)
+        sign = 1 + first[0]
+        sign[np.append(0, a_stops[:-1])] = 0
+        codes[np.arange(len(tokens[0])) + np.append(0, last[1] + 1)[group[0]]] = sign * self.a_size + tokens[0]
+        codes[np.arange(len(tokens[1])) + last[0][group[1]] + 1] = 3 * self.a_size + first[1] * len(self.sides[1].bytes) + tokens[1]
+        parts = list(map(self.written.__getitem__, codes.tolist()))
+        a_last, b_last = (held[at].tobytes() for held, at in zip(tokens, last))
+        groups = (np.append(0, group[0][a_stops - 1] + 1) * 4).tolist()
+        for key, (start, stop), (g, h) in zip(new, pairwise([0, *stops.tolist()]), pairwise(groups)):
+            self.seen[key] = "".join(parts[start:stop]), a_last[g:h], b_last[g:h]
+        return True
 
     def windows(self, a: np.ndarray, b: np.ndarray) -> list[tuple[str, bytes, bytes]]:
         """The windows of a text with the given tokens, in order; none if the tokens spell different texts."""
         starts, marked = [], []
-        for ids, width, spaced in zip((a, b), self.offsets, self.spaced):
+        for ids, width, spaced in zip((a, b), self.widths, self.spaced):
             mark = np.flatnonzero(spaced[ids])
             steps = width[ids]
             starts.append((np.cumsum(steps) - steps)[mark])
@@ -154,12 +150,15 @@ class Aligner:
             return []
         # Ids of both sides, window by window, so that a slice holds a window's ids.
         both = np.empty(len(a) + len(b), np.int32)
-        both[np.arange(len(a)) + np.repeat(k[:-1], np.diff(i))] = a.astype(np.int64) - FIRST
+        both[np.arange(len(a)) + np.repeat(k[:-1], np.diff(i))] = a.astype(np.int64) - self.a_size
         both[np.arange(len(b)) + np.repeat(i[1:], np.diff(k))] = b
         data, cuts = both.tobytes(), ((i + k) * 4).tolist()
-        seen, new, self.same = self.seen.get, self._window, True
-        found = [seen(key := data[start:stop]) or new(key) for start, stop in pairwise(cuts)]
-        return found if self.same else []
+        keys = [data[start:stop] for start, stop in pairwise(cuts)]
+        found = list(map(self.seen.get, keys))
+        new = list({key: None for key, known in zip(keys, found) if known is None})
+        if not new:
+            return found
+        return list(map(self.seen.__getitem__, keys)) if self._learn(new) else []
 
     def align(self, texts: list[str | None]) -> list[pa.Array]:
         """For each text: its tokens on both sides, its groups in writing, and their last tokens as links."""
@@ -177,7 +176,7 @@ class Aligner:
                 counts[:, i] = len(a), len(b), len(last[0][-1]) // 4
         stops = np.concatenate([[0], np.cumsum(counts[2])]).astype(np.int32)
         a, b = (np.frombuffer(b"".join(side), np.int32) for side in last)
-        ids = [pa.array((a + np.int64(FIRST)).astype(np.int32)), pa.array(b)]
+        ids = [pa.array(a), pa.array(b)]
         links = pa.ListArray.from_arrays(stops, pa.StructArray.from_arrays(ids, ["a", "b"]))
         return [pa.array(counts[0]), pa.array(counts[1]), pa.array(written, pa.string()), links]
 
@@ -232,5 +231,4 @@ def link_counts(linked: DataFrame) -> DataFrame:
     more pairs than both vocabularies have bytes, however large the corpus is.
     """
     counts = linked.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
-    most = counts.groupBy(F.col("b").alias("_b")).agg(F.max("n").alias("_most"))
-    return counts.join(most, F.col("b") == F.col("_b")).select("a", "b", "n", (F.col("n") == F.col("_most")).alias("best"))
+    return counts.withColumn("best", F.col("n") == F.max("n").over(Window.partitionBy("b")))
