@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderlake import schemas
 from orderlake.functions.casts import iso_date, money, whole_number
-from orderlake.functions.product import product_parts
+from orderlake.functions.product import compose_product_key, product_parts
 from orderlake.operators import keys
 from orderlake.plans import bronze, gold, quality, rates, refresh, silver
 from orderlake.warehouse import Warehouse
@@ -231,3 +231,9 @@ def test_landing_round_trip_with_quotes_and_broken_files(spark, tmp_root):
     assert rows["cut.json"]["_corrupt_record"] is not None
     typed = bronze.typed_rows(frame(spark, [record(gst="382.5")]), "FR").first()
     assert typed["tax_amount"] == Decimal("382.50")
+
+
+def test_composed_product_key_splits_into_its_parts(spark):
+    made = spark.createDataFrame([("Acme X 2", "Red", "64GB")], "model string, color string, storage string")
+    keyed = made.select(compose_product_key(F.col("model"), F.col("color"), F.col("storage")).alias("key"))
+    assert tuple(keyed.select("key", *product_parts(F.col("key"))).first()) == ("Acme/X 2/Red/64GB", "Acme", "X 2", "Red", "64GB")
