@@ -7,6 +7,13 @@ lines of which 80% is alike share a band with a probability of 97%, with 90% of
 their five-character shingles. Linked lines form components, of which the first
 line stays.
 
+Lines that are almost similar enough share bands too, and a much edited line can
+have thousands of them. Most such pairs are ruled out by odd sketches (Mitzenmacher
+et al., "Efficient Estimation for High Similarities using Odd Sketches", 2014): one
+bit for each of 2,048 classes of shingles, set if the line has an odd number of them.
+Two sketches never differ in more bits than the lines do in shingles, so this loses
+no link.
+
 To keep the signature cheap it uses the shingles that start a word; lines of few
 words, and text written without spaces, also get one from all shingles. All
 steps are DataFrame expressions.
@@ -25,6 +32,7 @@ from orderlake.session import spool
 CHARACTERS = 5  # characters of a shingle
 PERCENT = 80  # least similarity, in percent
 _FEW_WORDS = 8
+_SKETCH = 32  # numbers of 64 bits in a sketch
 _WORD_STARTS = r"(?s)(?<!\S)(?=(\S.{0,7}))"
 
 
@@ -70,6 +78,23 @@ def _alike(x: Column, y: Column, percent: int) -> Column:
     return let(F.struct(shingles(x).alias("x"), shingles(y).alias("y")), lambda p: let(counts(p), enough))
 
 
+def _sketches(lines: DataFrame) -> DataFrame:
+    """``id`` and ``outline`` of distinct lines: the number of shingles ``n``, and the odd sketch in numbered fields."""
+    found = lines.repartition("id").select("id", F.explode(shingles(F.col("line"))).alias("shingle"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright("shingle", 8), F.lit(64)).cast("int"))
+    parts = found.groupBy("id", F.pmod("shingle", F.lit(_SKETCH)).alias("part")).agg(F.bit_xor(bit).alias("bits"), F.count(bit).alias("n"))
+    odd = [F.max(F.when(F.col("part") == i, F.col("bits"))).alias(f"odd{i}") for i in range(_SKETCH)]
+    found = spool(parts.groupBy("id").agg(F.sum("n").alias("n"), *odd), "sketches")
+    known = [F.coalesce(c, F.lit(0)).alias(c) for c in found.columns[1:]]  # never NULL, which keeps comparisons short
+    return found.select("id", F.struct(*known).alias("outline"))
+
+
+def _near(x: Column, y: Column, percent: int) -> Column:
+    """Whether two sketches allow the similarity; they do for all lines that have it."""
+    differ = sum((F.bit_count(x[f"odd{i}"].bitwiseXOR(y[f"odd{i}"])) for i in range(_SKETCH)), F.lit(0))
+    return differ * (100 + percent) <= (x.n + y.n) * (100 - percent)
+
+
 def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
     """The lines to remove: ``doc`` and ``at``, the line's position from 0.
 
@@ -97,15 +122,24 @@ def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text"
     marks = signed.select("id", F.explode("bands").alias("token")).groupBy("token", "id").agg(F.count(F.lit(1)).alias("weight"))
     marks = marks.withColumn("about", F.lit(0))
 
+    texts = []  # one table, of all lines that share a band: the first pairs name every one of them
+
     def verify(pairs: DataFrame) -> DataFrame:
         pairs = spool(pairs, "line-pairs")
-        asked = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
-        texts = spool(joined_few(lines.select("id", "line"), asked, "id").groupBy("id").agg(F.max("line").alias("line")), "line-texts")
-        a = texts.select(F.col("id").alias("a"), F.col("line").alias("x"))
-        b = texts.select(F.col("id").alias("b"), F.col("line").alias("y"))
+        if not texts:
+            asked = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
+            found = joined_few(lines.select("id", "line"), asked, "id").groupBy("id").agg(F.max("line").alias("line"))
+            texts.append(spool(found, "line-texts"))
+        a = texts[0].select(F.col("id").alias("a"), F.col("line").alias("x"))
+        b = texts[0].select(F.col("id").alias("b"), F.col("line").alias("y"))
         return pairs.join(b, "b").join(a, "a").filter(_alike(F.col("x"), F.col("y"), percent)).select("a", "b")
 
-    groups = linked_groups(marks, verify)
+    groups = linked_groups(
+        marks,
+        verify,
+        outlines=lambda ids: _sketches(texts[0].join(ids, "id", "left_semi")),
+        near=lambda x, y: _near(x, y, percent),
+    )
     placed = signed.join(groups, F.col("id") == F.col("node"), "left").select(
         "doc", "at", F.coalesce("component", "id").alias("component")
     )

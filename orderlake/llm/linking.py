@@ -6,7 +6,8 @@ links is one group; inside it nothing is left to find. As long as many pairs
 remain across groups, the rows outside the largest group of a mark are compared
 with one more row of that group, drawn at random. In the end they are compared
 with all rows of other groups there. Every candidate pair is thus compared, or
-its ends are already known to be connected.
+its ends are already known to be connected. For that last step a caller can give
+outlines, short rows that rule out most pairs before their contents are fetched.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from orderlake.session import spool
 
 _BUCKETS = 1 << 20
 _FEW_EACH = 10  # pairs across groups, per row, that are compared without further draws
+_ABREAST = 1000  # rows outside the largest group of a mark that one task compares with the others
 _PROGRESS = 0.8  # draws go on while each leaves at most this share of the pairs
 
 
@@ -44,7 +46,11 @@ def joined_few(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
 
 
 def linked_groups(
-    marks: DataFrame, verify: Callable[[DataFrame], DataFrame], fit: Callable[[Column, Column], Column] = lambda x, y: F.lit(True)
+    marks: DataFrame,
+    verify: Callable[[DataFrame], DataFrame],
+    fit: Callable[[Column, Column], Column] = lambda x, y: F.lit(True),
+    outlines: Callable[[DataFrame], DataFrame] | None = None,
+    near: Callable[[Column, Column], Column] = lambda x, y: F.lit(True),
 ) -> DataFrame:
     """Connected components (``node``, ``component``) of the rows that ``verify`` links.
 
@@ -57,15 +63,18 @@ def linked_groups(
     ``about`` is a column of ``marks`` that ``fit`` compares: two rows are candidates
     only through a mark where ``fit`` of their two values holds. Every link must
     have such a mark.
+
+    ``outlines`` takes a table of ``id`` and returns it with a column ``outline``;
+    ``near`` of two outlines must hold for every link.
     """
     marks = marks.repartition("token")
     most = F.max(F.struct("weight", "id", "about")).alias("most")
     hub = marks.groupBy("token").agg(most, F.count(F.lit(1)).alias("n")).filter("n > 1")
     hub = hub.select("token", F.col("most.id").alias("hub"), F.col("most.about").alias("hub_about"))
     marks = spool(marks.join(hub, "token"), "shared-marks")
-    near = _pairs(marks.filter("hub <> id").filter(fit(F.col("hub_about"), F.col("about"))), "hub", "id")
+    first = _pairs(marks.filter("hub <> id").filter(fit(F.col("hub_about"), F.col("about"))), "hub", "id")
     marks = marks.select("token", "id", "about")
-    links, left = spool(verify(near), "near-links"), None
+    links, left = spool(verify(first), "first-links"), None
     for draw in count(1):
         grouped = spool(
             marks.join(connected_components(links, "a", "b"), F.col("id") == F.col("node"), "left").select(
@@ -87,10 +96,21 @@ def linked_groups(
         )
         again = x.join(drawn, "token").filter(fit(F.col("about"), F.col("drawn.about")))
         links = spool(links.unionByName(verify(_pairs(again, "id", "drawn.id"))), "links")
-    x, y = x.alias("x"), grouped.alias("y")
-    apart = (F.col("x.token") == F.col("y.token")) & (F.col("x.component") != F.col("y.component"))
-    across = _pairs(x.join(y, apart & fit(F.col("x.about"), F.col("y.about"))), "x.id", "y.id")
-    return connected_components(links.unionByName(verify(across.join(near, ["a", "b"], "left_anti"))), "a", "b")
+    parts = F.ceil(F.col("outside") / _ABREAST).cast("int").alias("parts")
+    rows = grouped.join(main.select("token", "main", parts), "token")
+    if outlines:
+        rows = rows.join(outlines(rows.select("id").distinct()), "id")
+    else:
+        rows = rows.withColumn("outline", F.lit(0))
+    tasks = int(marks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    x = rows.filter("component <> main").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+    y = rows.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    x, y = x.repartition(tasks, "token", "part").alias("x"), y.repartition(tasks, "token", "part").alias("y")
+    apart = (F.col("x.token") == F.col("y.token")) & (F.col("x.part") == F.col("y.part")) & (F.col("x.component") != F.col("y.component"))
+    once = (F.col("y.component") == F.col("y.main")) | (F.col("x.id") < F.col("y.id"))
+    able = fit(F.col("x.about"), F.col("y.about")) & near(F.col("x.outline"), F.col("y.outline"))
+    across = _pairs(x.join(y, apart & once & able), "x.id", "y.id").join(first, ["a", "b"], "left_anti")
+    return connected_components(links.unionByName(verify(across)), "a", "b")
 
 
 def _pairs(rows: DataFrame, one: str, other: str) -> DataFrame:

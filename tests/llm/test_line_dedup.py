@@ -61,3 +61,19 @@ def test_matches_all_pairs(spark):
 
 def test_empty_table(spark):
     assert not without_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).collect()
+
+
+def test_much_edited_copies_of_one_line(spark):
+    """Invented copies of a long line, each with many words replaced: most pairs are a little less than similar."""
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice("abcdefghijklmnop") for _ in range(6))
+    base = [word() for _ in range(60)]
+    edited = lambda words, share: [word() if rng.random() < share else w for w in words]
+    copies = [edited(base, rng.choice((0.04, 0.13, 0.2))) for _ in range(150)]
+    copies += [edited(words, 0.03) for words in copies[:40]]
+    rows = [(i, " ".join(words)) for i, words in enumerate([base, *copies])]
+    got = {r.doc_id: r.text for r in without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    want = expected(rows)
+    assert 5 < sum(text != "" for text in want.values()) < 130
+    assert all(got[k] for k, text in want.items() if text)  # what no line resembles stays
+    assert sum(got[k] != text for k, text in want.items()) <= 0.03 * len(rows)
