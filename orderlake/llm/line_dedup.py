@@ -33,12 +33,14 @@ CHARACTERS = 5  # characters of a shingle
 PERCENT = 80  # least similarity, in percent
 _FEW_WORDS = 8
 _SKETCH = 32  # numbers of 64 bits in a sketch
-_WORD_STARTS = r"(?s)(?<!\S)(?=(\S.{0,7}))"
+_REST = (1 << 31) - 1  # as many characters as there are
+_WORD_STARTS = r"(?s)(?=(\S.{0,7}))\S++\s*+"
 
 
 def shingles(line: Column) -> Column:
     """Hashes of the line's distinct shingles; a shorter line is its own only one."""
-    every = F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{{CHARACTERS}}}))"), F.lit(1))
+    from_place = lambda k: F.regexp_extract_all(F.substring(line, k + 1, _REST), F.lit(rf"(?s).{{{CHARACTERS}}}"), F.lit(0))
+    every = F.concat(*[from_place(k) for k in range(CHARACTERS)])
     held = F.when(F.length(line) < CHARACTERS, F.array(line)).otherwise(every)
     return F.array_distinct(F.transform(held, lambda s: F.xxhash64(s)))
 
