@@ -27,6 +27,18 @@ from orderlake.warehouse import Warehouse
 
 BATCH_COL = "ingest_batch"
 
+#: Most micro-batches that waiting files are taken in. Each costs several jobs, however
+#: small it is, and rewrites the silver rows of the countries it touches.
+BACKLOG_BATCHES = 8
+
+
+def files_per_batch(waiting: int, least: int = 1) -> int:
+    """How many files a micro-batch takes at most, if ``waiting`` files are there when the stream starts.
+
+    With a fixed number, the time for a backlog grows with the square of its files.
+    """
+    return max(least, -(-waiting // BACKLOG_BATCHES))
+
 
 def record_stream(spark: SparkSession, path: str, max_files: int = 1) -> DataFrame:
     """Stream of raw-record files (Parquet, lineage in columns), oldest file first."""
