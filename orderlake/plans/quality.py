@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.config import FIELD_NAMES, ORDER_FILE_EXTENSIONS
@@ -75,18 +77,30 @@ def price_check(records: DataFrame) -> DataFrame:
     )
 
 
+def _content(columns: Sequence[str]) -> Column:
+    """SHA-256 of the columns' texts, each behind its length, so that only equal rows have equal digests."""
+    texts = [F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in columns]
+    return F.unhex(F.sha2(F.concat(*texts), 256))
+
+
 def duplicate_deliveries(records: DataFrame) -> DataFrame:
-    """Groups of records equal in market and all 16 fields (NULL equal to NULL) with copies."""
+    """Groups of records equal in market and all 16 fields (NULL equal to NULL) with copies.
+
+    Records are grouped by a digest of their fields: names and addresses of any length
+    are neither shuffled nor kept in memory.
+    """
+    shown = ["source", "order_id", "payment_status", "shipping_status"]
+    slim = records.select(*shown, _content(FIELD_NAMES).alias("content"), _content(["file_path"]).alias("file"), "file_modified")
     return (
-        records.groupBy("source", *FIELD_NAMES)
+        slim.groupBy(*shown, "content")
         .agg(
             F.count(F.lit(1)).alias("copies"),
-            F.count_distinct("file_path").alias("files"),
+            F.count_distinct("file").alias("files"),
             F.min("file_modified").alias("first_modified"),
             F.max("file_modified").alias("last_modified"),
         )
         .filter(F.col("copies") > 1)
-        .select("source", "order_id", "payment_status", "shipping_status", "copies", "files", "first_modified", "last_modified")
+        .select(*shown, "copies", "files", "first_modified", "last_modified")
     )
 
 

@@ -237,3 +237,11 @@ def test_composed_product_key_splits_into_its_parts(spark):
     made = spark.createDataFrame([("Acme X 2", "Red", "64GB")], "model string, color string, storage string")
     keyed = made.select(compose_product_key(F.col("model"), F.col("color"), F.col("storage")).alias("key"))
     assert tuple(keyed.select("key", *product_parts(F.col("key"))).first()) == ("Acme/X 2/Red/64GB", "Acme", "X 2", "Red", "64GB")
+
+
+def test_copies_are_found_without_shuffling_whole_records(spark):
+    rows = [record(customer_name="ab", mobile_model="c"), record(customer_name="a", mobile_model="bc"), record(customer_name=None), record(customer_name="-")]
+    found = quality.duplicate_deliveries(frame(spark, [*rows, record("again", customer_name=None), record("again", customer_name=None)]))
+    assert [(r.copies, r.files) for r in found.collect()] == [(3, 2)]
+    grouped = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate" in line]
+    assert grouped and not any("delivery_address" in line for line in grouped)
