@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlake.config import MARKETS
 from orderlake.plans import bronze, gold, rates, silver
+from orderlake.session import spool
 from orderlake.sources.landing import read_orders
 from orderlake.warehouse import Warehouse
 
@@ -58,9 +59,10 @@ def load_landed(wh: Warehouse, root: str, country: str) -> bronze.LoadReport:
     """Load a market's landed order files under ``root`` into bronze.
 
     Records with too few or too many fields and files that do not parse are set
-    aside like values that do not convert.
+    aside like values that do not convert. A load goes over its records several times,
+    so each file is parsed once and its records are kept.
     """
-    return bronze.load_market(wh, read_orders(wh.spark, root, country), country)
+    return bronze.load_market(wh, spool(read_orders(wh.spark, root, country), "landed"), country)
 
 
 def build_silver(wh: Warehouse) -> DataFrame:

@@ -45,6 +45,19 @@ def test_malformed_files_are_set_aside(spark, tmp_root):
     assert (france.rows_after - france.rows_before, france.rejected) == (0, 1)
 
 
+def test_landed_files_are_parsed_once(spark, tmp_root, monkeypatch):
+    sinks.write_csv_orders(frame(spark, [record(f"{landing.prefix('CHN')}/date=2024-05-30/a", source="CHN")]), f"{tmp_root}/in")
+    load, inputs = bronze.load_market, []
+
+    def watched(wh, raw, country):
+        inputs.extend(raw.inputFiles())
+        return load(wh, raw, country)
+
+    monkeypatch.setattr(bronze, "load_market", watched)
+    assert refresh.load_landed(Warehouse(spark, f"{tmp_root}/wh"), f"{tmp_root}/in", "CHN").rows_after == 1
+    assert inputs and not any(f"{tmp_root}/in/" in file for file in inputs)
+
+
 def test_unknown_market_stops_the_load(spark, tmp_root):
     with pytest.raises(ValueError, match="ES"):
         refresh.load_bronze(Warehouse(spark, tmp_root), frame(spark, [record(), record(row=2, source="ES")]))
