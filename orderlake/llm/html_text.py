@@ -1,23 +1,27 @@
 """Main text of web pages by wrappers inferred from pages of the same host.
 
-Pages of a host are made from one template. Their token streams are aligned one
-after the other into a wrapper, an expression without alternatives (Crescenzi,
-Mecca and Merialdo, "RoadRunner", 2001): texts that differ become slots, tokens
-that only some pages have become optional groups, and a group that follows an
-equal one becomes a repeated group. The element that holds most of the slots'
-text, menus and the like aside, is where the host keeps its articles; every page
-of the host is then read there, whole.
+Pages of a host are made from one template. The token streams of all of them are
+aligned one after the other into a wrapper, an expression without alternatives
+(Crescenzi, Mecca and Merialdo, "RoadRunner", 2001): texts that differ become
+slots, tokens that only some pages have become optional groups, and a group that
+follows an equal one becomes a repeated group. Hosts with many pages get a wrapper
+per share of their pages first, and these are aligned in the same way. The element
+that holds most of the slots' text, menus and the like aside, is where the host
+keeps its articles; every page of the host is then read there, whole.
 """
 
 from __future__ import annotations
 
 import html
+import json
 import re
-from collections import Counter
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from difflib import SequenceMatcher
-from itertools import islice
+from functools import reduce
+from hashlib import blake2b
+from itertools import groupby
 
 import pandas as pd
 import pyarrow as pa
@@ -26,8 +30,7 @@ from pyspark.sql import functions as F
 
 from orderlake.session import spool
 
-SAMPLE_PAGES = 6  # pages of a host that its wrapper is inferred from
-SAMPLE_TOKENS = 3000  # tokens of a sampled page that are aligned
+SHARE_PAGES = 1000  # pages of a host that are aligned in one go; shares of larger hosts are aligned side by side
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -166,30 +169,113 @@ class Part:
     chars: int = 0  # text seen in this slot
 
 
-def infer_wrapper(pages: list[list[Token]]) -> list[Part]:
+    @property
+    def kind(self) -> tuple[str, int]:
+        return self.token.mark, self.token.place
+
+
+class _Merged:
+    """A wrapper that grows part by part; parts that only one side has fold into an equal group before them."""
+
+    def __init__(self):
+        self.parts: list[Part] = []
+        self._at: dict[tuple[str, int], list[int]] = defaultdict(list)
+        self._unmatched = 0  # parts at the end that only one side has
+
+    def _push(self, part: Part) -> None:
+        self._at[part.kind].append(len(self.parts))
+        self.parts.append(part)
+
+    def both(self, part: Part, other: Part) -> None:
+        part.slot |= other.slot or part.token.text != other.token.text
+        part.optional |= other.optional
+        part.repeated |= other.repeated
+        part.chars += other.chars
+        self._push(part)
+        self._unmatched = 0
+
+    def one(self, part: Part) -> None:
+        part.optional, part.slot = True, not part.token.mark
+        before = self._at[part.kind]
+        size = len(self.parts) - before[-1] if before else 0
+        self._push(part)
+        self._unmatched += 1
+        start = len(self.parts) - size
+        if not 0 < size <= min(self._unmatched, start):
+            return
+        group, again = self.parts[start - size : start], self.parts[start:]
+        if any(p.kind != q.kind for p, q in zip(group, again)):
+            return
+        for p, q in zip(group, again):
+            p.repeated, p.slot = True, not p.token.mark
+            p.chars += q.chars
+            self._at[q.kind].pop()
+        del self.parts[start:]
+        self._unmatched -= size
+
+
+def _next(places: list[int], at: int) -> int | None:
+    found = bisect_left(places, at)
+    return places[found] if found < len(places) else None
+
+
+def align(wrapper: list[Part], other: list[Part]) -> list[Part]:
+    """One wrapper for the pages of both.
+
+    Where they differ, the shorter way to a part that both have is skipped as optional.
+    """
+    kinds, others = [p.kind for p in wrapper], [p.kind for p in other]
+    merged = _Merged()
+    if kinds != others:
+        ahead, others_ahead = defaultdict(list), defaultdict(list)
+        for i, kind in enumerate(kinds):
+            ahead[kind].append(i)
+        for j, kind in enumerate(others):
+            others_ahead[kind].append(j)
+    i = j = 0
+    while i < len(kinds) and j < len(others):
+        if kinds[i] == others[j]:
+            merged.both(wrapper[i], other[j])
+            i, j = i + 1, j + 1
+            continue
+        to, other_to = _next(ahead[others[j]], i), _next(others_ahead[kinds[i]], j)
+        if to is None and other_to is None:
+            to, other_to = i + 1, j + 1
+        elif other_to is None or to is not None and to - i <= other_to - j:
+            other_to = j
+        else:
+            to = i
+        for part in wrapper[i:to] + other[j:other_to]:
+            merged.one(part)
+        i, j = to, other_to
+    for part in wrapper[i:] + other[j:]:
+        merged.one(part)
+    return merged.parts
+
+
+def infer_wrapper(pages: Iterable[Iterable[Token]]) -> list[Part]:
     """Align token streams one by one into a wrapper."""
-    wrapper = [Part(t, chars=len(t.text)) for t in pages[0]] if pages else []
-    for page in pages[1:]:
-        marks, merged = [t.mark for t in page], []
-        for how, a, b, c, d in SequenceMatcher(None, [p.token.mark for p in wrapper], marks, autojunk=False).get_opcodes():
-            if how == "equal":
-                for part, token in zip(wrapper[a:b], page[c:d]):
-                    part.slot |= part.token.text != token.text
-                    part.chars += len(token.text)
-                    merged.append(part)
-                continue
-            for group in (wrapper[a:b], [Part(t, slot=not t.mark, chars=len(t.text)) for t in page[c:d]]):
-                before = merged[-len(group) :] if group else []
-                if len(before) == len(group) and [p.token.mark for p in before] == [p.token.mark for p in group]:
-                    for part, again in zip(before, group):
-                        part.repeated, part.slot = True, part.slot or not part.token.mark
-                        part.chars += again.chars
-                else:
-                    for part in group:
-                        part.optional = True
-                    merged += group
-        wrapper = merged
-    return wrapper
+    streams = ([Part(t, chars=len(t.text)) for t in page] for page in pages)
+    return reduce(align, streams, next(streams, []))
+
+
+def _packed(wrapper: list[Part], places: Places) -> str:
+    """A wrapper as JSON, with digests of its constant texts."""
+    parts = [
+        (p.token.mark, "" if p.slot or not p.token.text else blake2b(p.token.text.encode("utf-8", "replace"), digest_size=8).hexdigest(),
+         p.token.place, p.token.aside, p.slot, p.optional, p.repeated, p.chars)
+        for p in wrapper
+    ]
+    return json.dumps([places.outer, places.marks, parts])
+
+
+def _unpacked(packed: str, places: Places) -> list[Part]:
+    """The wrapper of :func:`_packed`, its elements numbered in ``places``."""
+    outer, marks, parts = json.loads(packed)
+    number = [0]
+    for around, mark in zip(outer[1:], marks[1:]):
+        number.append(places.inside(number[around], mark))
+    return [Part(Token(mark, text, number[place], aside), *rest) for mark, text, place, aside, *rest in parts]
 
 
 def article_element(wrapper: list[Part], places: Places) -> int:
@@ -241,19 +327,32 @@ def host(url: str | Column) -> Column:
 
 
 def host_wrappers(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
-    """One row per host with the ``element`` its articles are in, from a sample of its pages."""
-    sampled = pages.filter(F.col(page).isNotNull()).select(host(url).alias("host"), F.xxhash64(page).alias("h"), F.col(page).alias("page"))
-    place = F.row_number().over(Window.partitionBy("host").orderBy("h"))
-    chosen = sampled.select("host", "h").withColumn("place", place).filter(F.col("place") <= SAMPLE_PAGES).select("host", "h")
-    rows = sampled.join(chosen.distinct(), ["host", "h"]).groupBy("host", "h").agg(F.min("page").alias("page"))
+    """One row per host with the ``element`` its articles are in, from all of its pages.
+
+    Equal pages count once. Pages are streamed in an order that depends on their text alone.
+    """
+    whole = pages.filter(F.col(page).isNotNull()).select(host(url).alias("host"), F.xxhash64(page).alias("h"), F.col(page).alias("page"))
+    large = whole.groupBy("host").count().filter(F.col("count") > SHARE_PAGES)
+    shares = large.select("host", F.ceil(F.col("count") / SHARE_PAGES).alias("shares"))
+    dealt = whole.join(F.broadcast(shares), "host", "left").withColumn("share", F.pmod("h", F.coalesce("shares", F.lit(1)))).drop("shares")
+    ordered = dealt.repartition("host", "share").sortWithinPartitions("host", "share", "h")
+
+    def infer_shares(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (row for batch in batches for row in zip(batch["host"], batch["share"], batch["page"]))
+        for (name, share), of_share in groupby(rows, key=lambda row: row[:2]):
+            places = Places()
+            distinct = (text for text, _ in groupby(row[2] for row in of_share))
+            wrapper = infer_wrapper(page_tokens(text, places) for text in distinct)
+            yield pd.DataFrame({"host": [name], "share": [share], "wrapper": [_packed(wrapper, places)]})
 
     def infer(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         places = Places()
-        streams = [list(islice(page_tokens(p, places), SAMPLE_TOKENS)) for p in group.sort_values("h")["page"]]
-        element = places.path(article_element(infer_wrapper(streams), places))
+        wrappers = (_unpacked(w, places) for w in group.sort_values("share")["wrapper"])
+        element = places.path(article_element(reduce(align, wrappers), places))
         return pd.DataFrame({"host": [key[0]], "element": [list(element)]})
 
-    return rows.groupBy("host").applyInPandas(infer, "host string, element array<string>")
+    inferred = ordered.mapInPandas(infer_shares, "host string, share long, wrapper string")
+    return inferred.groupBy("host").applyInPandas(infer, "host string, element array<string>")
 
 
 def main_text(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:

@@ -6,6 +6,7 @@ import time
 
 import pyarrow as pa
 
+from orderlake.llm import html_text
 from orderlake.llm.html_text import Places, infer_wrapper, main_text, page_tokens, read_article
 from orderlake.llm.spot_signatures import as_text, likeness, signatures
 
@@ -38,6 +39,19 @@ def test_wrapper_marks_slots_and_optional_parts():
     assert [p.optional for p in wrapper if p.token.mark == "hr"] == [True]
 
 
+def test_wrappers_come_from_whole_pages_and_from_all_of_them(spark, monkeypatch):
+    links = "".join(f"<p><a href='/{i}'>Topic {i}</a></p>" for i in range(700))
+    late = [(f"http://late.example/{i}", f"<body><div class=topics>{links}</div><div class=text><p>Story {i}.</p></div>") for i in range(3)]
+    short = "<body><div class=top><p>Menu {}</p></div><div class=text><p>{}</p></div>"
+    rare = [(f"http://rare.example/{i}", short.format(i, "Soon." if i % 20 else f"A long story {i}. " * 60)) for i in range(60)]
+    df = spark.createDataFrame(late + rare, "url string, html string")
+    for share in (1000, 7):
+        monkeypatch.setattr(html_text, "SHARE_PAGES", share)
+        got = {r.url: r.text for r in main_text(df).collect()}
+        assert [got[url] for url, _ in late] == [f"Story {i}." for i in range(3)]
+        assert [got[url] for url, _ in rare[1:20]] == ["Soon."] * 19
+
+
 def test_signatures():
     a = "The quick brown fox is on a green hill and the lazy dog was under it all day long"
     texts = [a, a.upper(), a + " with one more thing to say", "nothing common here", "", None, "..."]
