@@ -6,7 +6,7 @@ anchor; neighbouring strings mostly have the same one and form a run. Equal
 strings have equal anchors, wherever they are.
 
 1. Each shard sends every distinct run once, as a hash with the smallest document
-   that has it. Runs meet by ranges of anchors. One that an earlier document has
+   that has it. Runs meet by ranges of mixed anchors. One that an earlier document has
    too is settled as a whole.
 2. Where different runs share an anchor, which is mostly at the edges of repeats,
    their bytes are sent. Their suffixes are put in order by prefix doubling: the
@@ -40,22 +40,24 @@ def _words(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data), ">u8", padded, strides=(1,)).astype(np.uint64)
 
 
-def _ranks(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Rank of each position by two ranks, equal for equal pairs."""
-    return np.unique(first.astype(np.uint64) << np.uint64(32) | second.astype(np.uint64), return_inverse=True)[1]
-
-
-def string_ranks(data: np.ndarray, length: int) -> np.ndarray:
-    """Rank of the ``length``-byte string at each position where one fits; ``length`` is at least 8."""
-    n = len(data) - length + 1
-    if n <= 0:
-        return np.empty(0, np.int64)
-    ranks, reach = np.unique(_words(data), return_inverse=True)[1], 8
+def string_ranks(data: np.ndarray, length: int, at: np.ndarray) -> np.ndarray:
+    """Rank of the ``length``-byte string at each position of ``at``; ``length`` is at least 8."""
+    steps, reach = [], 8
     while reach < length:
-        step = min(reach, length - reach)
-        ranks = _ranks(ranks[:-step], ranks[step:])
-        reach += step
-    return ranks[:n]
+        steps.append(min(reach, length - reach))
+        reach += steps[-1]
+    asked = [np.zeros(len(data), bool)]
+    asked[0][at] = True
+    for step in reversed(steps):  # a string's rank takes those of two shorter ones
+        asked.insert(0, asked[0].copy())
+        asked[0][step:] |= asked[1][:-step]
+    ranks, places = np.zeros(len(data), np.uint64), np.flatnonzero(asked[0])
+    ranks[places] = np.unique(_words(data)[places], return_inverse=True)[1]
+    for step, some in zip(steps, asked[1:]):
+        places = np.flatnonzero(some)
+        pairs = ranks[places] << np.uint64(32) | ranks[places + step]
+        ranks[places] = np.unique(pairs, return_inverse=True)[1]
+    return ranks[at].astype(np.int64)
 
 
 def _positions(offsets: np.ndarray, length: int, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -83,7 +85,7 @@ def _runs_at_once(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[n
     if not len(whole):
         return tuple(np.empty(0, kind) for kind in (np.uint64, np.uint64, np.int64, np.int64, np.int64))
     words = _words(data)
-    least, reach = mix(mix(words[:-8]) + words[8:])[: len(data) - _ANCHOR + 1], 1
+    least, reach = mix(words[:-8] * np.uint64(0xD6E8FEB86659FD93) + words[8:])[: len(data) - _ANCHOR + 1], 1
     while reach < most:
         step = min(reach, most - reach)
         least, reach = np.minimum(least[:-step], least[step:]), reach + step
@@ -120,9 +122,19 @@ def _first_of(*keys: np.ndarray) -> np.ndarray:
     return order[new]
 
 
+def _packed(part: np.ndarray) -> bytes:
+    """Numbers as bytes: the first byte of all, then the second, so that the zeros of small ones compress."""
+    return part.reshape(-1).view(np.uint8).reshape(-1, part.itemsize).T.tobytes()
+
+
+def _unpacked(packed: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).reshape(-1).view(kind)
+
+
 def _joined(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
     """All numbers of a column of packed arrays, and the row that each is from."""
-    parts = [np.frombuffer(b, kind) for b in column.to_pylist()]
+    parts = [_unpacked(b, kind) for b in column.to_pylist()]
     return np.concatenate([np.empty(0, kind), *parts]), np.repeat(np.arange(len(parts)), [len(p) for p in parts])
 
 
@@ -130,7 +142,7 @@ def _dealt(to: np.ndarray, columns: dict[str, np.ndarray], **same: int) -> dict[
     """A row for each value of ``to``, with its part of each column packed."""
     order = np.argsort(to, kind="stable")
     values, starts = np.unique(to[order], return_index=True)
-    out = {name: [part.tobytes() for part in np.split(column[order], starts[1:])][: len(values)] for name, column in columns.items()}
+    out = {name: [_packed(part) for part in np.split(column[order], starts[1:])][: len(values)] for name, column in columns.items()}
     return {"to": values.tolist()} | {name: [value] * len(values) for name, value in same.items()} | out
 
 
@@ -139,6 +151,11 @@ def _table(rows: dict[str, list], first: str) -> pa.Table:
     return pa.table({first if name == "to" else name: pa.array(values, kinds[name]) for name, values in rows.items()})
 
 
+def _range_of(anchors: np.ndarray, ranges: int) -> np.ndarray:
+    """The range each anchor is in. Anchors are the least of many hashes, so they are mixed again to fill all ranges alike."""
+    return ((mix(anchors) >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+
+
 def _found(keys: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each asked value is among the keys, and whether it is there at all."""
     if not len(keys):
@@ -150,11 +167,10 @@ def _found(keys: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 def _earlier(texts: np.ndarray, docs: np.ndarray, n: np.ndarray, length: int) -> np.ndarray:
     """For each run, a bit for each of its ``n`` strings that a run of a smaller document has too."""
-    ranks = string_ranks(texts.reshape(-1), length)
     run = np.repeat(np.arange(len(n)), n)
     place = np.arange(len(run)) - np.repeat(np.cumsum(n) - n, n)
-    strings = ranks[run * texts.shape[1] + place]
-    least = np.full(ranks.max(initial=0) + 1, np.iinfo(np.int64).max)
+    strings = string_ranks(texts.reshape(-1), length, run * texts.shape[1] + place)
+    least = np.full(strings.max(initial=0) + 1, np.iinfo(np.int64).max)
     np.minimum.at(least, strings, docs[run])
     hit = least[strings] < docs[run]
     masks = np.zeros(len(n), np.uint64)
@@ -183,15 +199,12 @@ def repeated_strings_removed(
         table = table.combine_chunks()
         return table["id"].to_numpy(), *text_bytes(table["bytes"].combine_chunks() if table.num_rows else pa.array([], pa.binary()))
 
-    def range_of(anchors: np.ndarray) -> np.ndarray:
-        return ((anchors >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
-
     def collect(table: pa.Table) -> pa.Table:
         ids, data, offsets = opened(table)
         anchors, runs, _, _, own = _runs(data, offsets, length)
         one = _first_of(runs, ids[own])
         columns = {"anchors": anchors[one].astype(np.uint32), "runs": runs[one], "least": ids[own[one]]}
-        return _table(_dealt(range_of(anchors[one]), columns, shard=table["shard"][0].as_py()), "range")
+        return _table(_dealt(_range_of(anchors[one], ranges), columns, shard=table["shard"][0].as_py()), "range")
 
     def settle(table: pa.Table) -> pa.Table:
         anchors, row = _joined(table["anchors"], np.uint32)
@@ -217,7 +230,7 @@ def repeated_strings_removed(
         one = _first_of(runs, ids[own])
         at, known = _found(asked, runs[one])
         one = one[known][least[at[known]] == ids[own[one[known]]]]
-        to, width = range_of(anchors[one]), 2 * length
+        to, width = _range_of(anchors[one], ranges), 2 * length
         # Each run's bytes in a row of fixed width; what follows them is not looked at.
         padded = np.concatenate([data, np.zeros(width, np.uint8)])
         texts = padded[first[one][:, None] + np.arange(width)] if len(one) else np.empty((0, width), np.uint8)

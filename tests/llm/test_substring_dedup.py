@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from orderlake.llm.substring_dedup import _earlier, repeated_strings_removed
+from orderlake.llm.substring_dedup import _earlier, _range_of, _runs, repeated_strings_removed
 
 
 def expected(rows, length):
@@ -45,3 +45,10 @@ def test_strings_of_few_runs():
     texts = np.stack([text, np.where(np.arange(100) == 55, 0, text), text[::-1]])
     masks = _earlier(texts, np.array([1, 2, 3]), np.array([30, 30, 30]), 50)
     assert masks.tolist() == [0, 0b111111, 0]
+
+
+def test_ranges_of_anchors_are_even():
+    data = np.random.default_rng(3).integers(0, 256, 400_000).astype(np.uint8)
+    anchors = _runs(data, np.array([0, len(data)]), 50)[0]
+    sizes = np.bincount(_range_of(anchors, 64), minlength=64)
+    assert sizes.max() < 1.5 * sizes.mean()
