@@ -39,6 +39,50 @@ def mix(h: np.ndarray) -> np.ndarray:
 _BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE)) | np.uint64(1)
 
 
+_PRIMES = [
+    np.uint64(p)
+    for p in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
+]
+
+
+def _turned(h: np.ndarray, bits: int) -> np.ndarray:
+    return h << np.uint64(bits) | h >> np.uint64(64 - bits)
+
+
+def _with_number(h: np.ndarray, number: np.ndarray) -> np.ndarray:
+    p1, p2, _, p4, _ = _PRIMES
+    return _turned(h ^ _turned(number * p2, 31) * p1, 27) * p1 + p4
+
+
+def _finished(h: np.ndarray) -> np.ndarray:
+    h = (h ^ (h >> np.uint64(33))) * _PRIMES[1]
+    h = (h ^ (h >> np.uint64(29))) * _PRIMES[2]
+    return h ^ (h >> np.uint64(32))
+
+
+def xxhash_texts(data: np.ndarray, at: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """What Spark's ``xxhash64`` gives for the ``size`` bytes from each position; they must be fewer than 32."""
+    p1, p2, p3, _, p5 = _PRIMES
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    numbers = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    h = np.uint64(42) + p5 + size.astype(np.uint64)
+    for done in range(0, int(size.max(initial=0)) - 7, 8):
+        some = np.flatnonzero(size >= done + 8)
+        h[some] = _with_number(h[some], numbers[at[some] + done])
+    some = np.flatnonzero(size & 4)
+    four = numbers[at[some] + (size[some] & -8)] & np.uint64(0xFFFFFFFF)
+    h[some] = _turned(h[some] ^ four * p1, 23) * p2 + p3
+    for k in range(3):
+        some = np.flatnonzero((size & 3) > k)
+        h[some] = _turned(h[some] ^ padded[at[some] + (size[some] & -4) + k] * p5, 11) * p1
+    return _finished(h)
+
+
+def xxhash_numbers(h: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """What Spark's ``xxhash64`` gives if a column of longs follows those that have given ``h``."""
+    return _finished(_with_number(h + _PRIMES[4] + np.uint64(8), numbers))
+
+
 def byte_set(*ranges: tuple[int, int]) -> np.ndarray:
     """A table of 256 flags that is true for the bytes inside the given closed ranges."""
     table = np.zeros(256, bool)

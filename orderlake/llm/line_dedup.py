@@ -15,17 +15,19 @@ Two sketches never differ in more bits than the lines do in shingles, so this lo
 no link.
 
 To keep the signature cheap it uses the shingles that start a word; lines of few
-words, and text written without spaces, also get one from all shingles. All
-steps are DataFrame expressions.
+words, and text written without spaces, also get one from all shingles.
 """
 
 from __future__ import annotations
 
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.llm.hashing import NOT_SPACE, pieces, text_bytes, xxhash_numbers, xxhash_texts
 from orderlake.llm.linking import joined_few, let, linked_groups
 from orderlake.session import spool
 
@@ -34,7 +36,8 @@ PERCENT = 80  # least similarity, in percent
 _FEW_WORDS = 8
 _SKETCH = 32  # numbers of 64 bits in a sketch
 _REST = (1 << 31) - 1  # as many characters as there are
-_WORD_STARTS = r"(?s)(?=(\S.{0,7}))\S++\s*+"
+_START = 8  # most characters of a shingle that starts a word; it may go on into the next
+_CHOSEN = tuple((end, chosen) for end in (1, -1) for chosen in combinations(range(1, 5), 3))
 
 
 def shingles(line: Column) -> Column:
@@ -45,12 +48,6 @@ def shingles(line: Column) -> Column:
     return F.array_distinct(F.transform(held, lambda s: F.xxhash64(s)))
 
 
-def _word_starts(line: str | Column) -> Column:
-    """Hashes of the line's distinct shingles that start a word, in order."""
-    found = F.regexp_extract_all(line, F.lit(_WORD_STARTS), F.lit(1))
-    return F.sort_array(F.array_distinct(F.transform(found, lambda s: F.xxhash64(s))))
-
-
 def _bands(ordered: Column, name: str) -> Column:
     """Keys of every three of the four hashes at either end of an ordered array; missing ones count as 0."""
     at = lambda hashes, i: F.coalesce(F.try_element_at(hashes, F.lit(i)), F.lit(0))
@@ -59,13 +56,54 @@ def _bands(ordered: Column, name: str) -> Column:
         lambda hashes: F.array(
             *[
                 F.xxhash64(F.lit(f"{name}{end}"), *[at(hashes, end * i) for i in chosen])
-                for end in (1, -1)
-                for chosen in combinations(range(1, 5), 3)
+                for end, chosen in _CHOSEN
             ]
         ),
     )
 
 
+def _word_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each line's distinct shingles that start a word, in order, and each line's first one."""
+    first = NOT_SPACE[data]
+    inside = first[:-1].copy()
+    first[1:] &= ~inside
+    begin = offsets[:-1][np.diff(offsets) > 0]
+    first[begin] = NOT_SPACE[data[begin]]
+    at = np.flatnonzero(first)
+    characters = np.append(np.flatnonzero((data & 0xC0) != 0x80), np.full(_START, len(data)))
+    line = np.searchsorted(offsets, at, "right") - 1
+    stop = np.minimum(characters[np.searchsorted(characters, at) + _START], offsets[line + 1])
+    hashes = xxhash_texts(data, at, np.minimum(stop - at, 31)).view(np.int64)
+    order = np.argsort(hashes)
+    order = order[np.argsort(line[order].astype(np.min_scalar_type(len(offsets))), kind="stable")]  # short integers sort fast
+    hashes, line = hashes[order], line[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (line[1:] != line[:-1])
+    return hashes[new], np.searchsorted(line[new], np.arange(len(offsets)))
+
+
+def _word_bands(lines: pa.Array) -> pa.Array:
+    """:func:`_bands` of the shingles that start a word, and whether they are few."""
+    bands, few = [np.empty((0, len(_CHOSEN)), np.int64)], [np.empty(0, bool)]
+    for batch in pieces(iter([pa.RecordBatch.from_arrays([lines], ["line"])]), "line"):
+        hashes, starts = _word_starts(*text_bytes(batch.column("line")))
+        hashes, n = np.append(hashes, 0), np.diff(starts)
+        at = {i: np.where(n >= i, hashes[np.where(n >= i, starts[:-1] + i - 1, -1)], 0) for i in range(1, 5)}
+        at |= {-i: np.where(n >= i, hashes[np.where(n >= i, starts[1:] - i, -1)], 0) for i in range(1, 5)}
+        found = np.empty((len(n), len(_CHOSEN)), np.int64)
+        for k, (end, chosen) in enumerate(_CHOSEN):
+            name = np.frombuffer(f"word{end}".encode(), np.uint8)
+            key = np.repeat(xxhash_texts(name, np.array([0]), np.array([len(name)])), len(n))
+            for i in chosen:
+                key = xxhash_numbers(key, at[end * i].view(np.uint64))
+            found[:, k] = key.view(np.int64)
+        bands.append(found)
+        few.append(n <= _FEW_WORDS)
+    keys = np.concatenate(bands)
+    offsets = pa.array(np.arange(len(keys) + 1, dtype=np.int32) * len(_CHOSEN))
+    return pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, pa.array(keys.reshape(-1))), pa.array(np.concatenate(few))], ["bands", "few"])
+
+
 def _lines(documents: DataFrame, key: str, text: str) -> DataFrame:
     """One row per line that is not blank: document, position from 0, and the line."""
     return documents.select(F.col(key).alias("doc"), F.posexplode(F.split(text, "\n")).alias("at", "line")).filter(
@@ -104,21 +142,10 @@ def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text"
     Blank lines are never removed. ``key`` must be unique.
     """
     lines = _lines(documents, key, text).withColumn("id", F.xxhash64("line"))
+    few = F.when(F.col("signed.few"), _bands(F.sort_array(shingles(F.col("line"))), "all")).otherwise(F.array().cast("array<bigint>"))
+    word_bands = F.arrow_udf(_word_bands, "bands array<bigint>, few boolean")
     signed = spool(
-        lines.select(
-            "doc",
-            "at",
-            "id",
-            let(
-                _word_starts("line"),
-                lambda starts: F.concat(
-                    _bands(starts, "word"),
-                    F.when(F.size(starts) <= _FEW_WORDS, _bands(F.sort_array(shingles(F.col("line"))), "all")).otherwise(
-                        F.array().cast("array<bigint>")
-                    ),
-                ),
-            ).alias("bands"),
-        ),
+        lines.withColumn("signed", word_bands("line")).select("doc", "at", "id", F.concat("signed.bands", few).alias("bands")),
         "signed-lines",
     )
     marks = signed.select("id", F.explode("bands").alias("token")).groupBy("token", "id").agg(F.count(F.lit(1)).alias("weight"))

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import random
 
-from orderlake.llm.line_dedup import without_repeated_lines
+import pyarrow as pa
+from pyspark.sql import functions as F
+
+from orderlake.llm.hashing import text_bytes
+from orderlake.llm.line_dedup import _bands, _word_bands, _word_starts, without_repeated_lines
 
 
 def expected(rows):
@@ -77,3 +81,15 @@ def test_much_edited_copies_of_one_line(spark):
     assert 5 < sum(text != "" for text in want.values()) < 130
     assert all(got[k] for k, text in want.items() if text)  # what no line resembles stays
     assert sum(got[k] != text for k, text in want.items()) <= 0.03 * len(rows)
+
+
+def test_bands_equal_those_of_expressions(spark):
+    lines = [line for _, text in made_up_rows() for line in (text or "").split("\n")] + ["ab\tcd", " é 語文 x", "\u00a0a b"]
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
+    found = F.regexp_extract_all("line", F.lit(r"(?s)(?=(\S.{0,7}))\S++\s*+"), F.lit(1))
+    starts = F.sort_array(F.array_distinct(F.transform(found, lambda s: F.xxhash64(s))))
+    rows = df.select("i", starts.alias("starts"), _bands(starts, "word").alias("bands")).orderBy("i").collect()
+    hashes, first = _word_starts(*text_bytes(pa.array(lines)))
+    assert [hashes[a:b].tolist() for a, b in zip(first, first[1:])] == [r.starts for r in rows]
+    got = _word_bands(pa.array(lines)).to_pylist()
+    assert got == [{"bands": r.bands, "few": len(r.starts) <= 8} for r in rows]
