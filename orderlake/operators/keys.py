@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.operators.joins import bounded
+from orderlake.session import spool
 
 # Fewest hash buckets used to spread rows for numbering; more are used when
 # the session has more shuffle partitions, so numbering keeps every task busy.
@@ -36,15 +37,18 @@ def _offsets(sizes: DataFrame, group: str, size: str) -> DataFrame:
 
 
 def keys_by_position(
-    df: DataFrame, group_col: str, position_col: str, start: int | Column, key: str
+    df: DataFrame, group_col: str, position_col: str, start: int | Column, key: str, sizes: DataFrame | None = None
 ) -> DataFrame:
     """Key rows that carry a unique position within a group (a row in a file).
 
     key = start + (sum of the largest positions of earlier groups) + position.
     Only one row per group is moved; the rows themselves are not shuffled.
+    ``sizes`` (group_col, _size) holds the largest position of each group, if the caller
+    has them; else ``df`` is computed once for them and once for its rows.
     Requires (group_col, position_col) to be unique and positions >= 1.
     """
-    sizes = df.groupBy(group_col).agg(F.max(position_col).alias("_size"))
+    if sizes is None:
+        sizes = spool(df.groupBy(group_col).agg(F.max(position_col).alias("_size")), "sizes")
     offsets = bounded(_offsets(sizes, group_col, "_size"))
     start_col = start if isinstance(start, Column) else F.lit(start)
     return df.join(offsets, group_col, "inner").withColumn(

@@ -19,6 +19,8 @@ from orderlake import schemas
 from orderlake.config import CHECKED_FIELDS, MARKET_BY_COUNTRY
 from orderlake.functions.casts import CONVERSIONS, first_failure, iso_date, money, whole_number
 from orderlake.operators import keys
+from orderlake.operators.joins import bounded
+from orderlake.session import spool
 from orderlake.sources.landing import CORRUPT
 from orderlake.warehouse import Warehouse
 
@@ -99,14 +101,24 @@ def rejects(raw: DataFrame) -> DataFrame:
     )
 
 
-def accepted(raw: DataFrame, country: str | None, start_key: int) -> DataFrame:
+def file_sizes(raw: DataFrame) -> DataFrame:
+    """Per file, the position of its last record (``size``) and of its last accepted one (``last``, NULL if none)."""
+    accepted_at = F.when(F.col("_failed_field").isNull(), F.col("file_row_number"))
+    return with_failure(raw).groupBy("file_path").agg(F.max("file_row_number").alias("size"), F.max(accepted_at).alias("last"))
+
+
+def accepted(raw: DataFrame, country: str | None, start_key: int, files: DataFrame | None = None) -> DataFrame:
     """Accepted bronze rows of one market with keys above ``start_key``.
 
     Keys follow file and row position, so each file's rows get one
-    contiguous range and the rows are never shuffled for numbering.
+    contiguous range and the rows are never shuffled for numbering. With the
+    :func:`file_sizes` of the records in ``files``, they are typed only once.
     """
+    sizes = None
+    if files is not None:
+        sizes = files.filter("last is not null").select(F.col("file_path").alias("_metadata_file_name"), F.col("last").alias("_size"))
     rows = typed_rows(raw, country).filter(F.col("_failed_field").isNull()).drop("_failed_field")
-    keyed = keys.keys_by_position(rows, "_metadata_file_name", "_metadata_row_number", start_key, "sales_order_key")
+    keyed = keys.keys_by_position(rows, "_metadata_file_name", "_metadata_row_number", start_key, "sales_order_key", sizes)
     return schemas.conform(keyed, schemas.BRONZE)
 
 
@@ -131,8 +143,12 @@ class LoadReport:
 
 
 def unloaded(raw: DataFrame, loaded_files: DataFrame) -> DataFrame:
-    """Records of files not yet in the load log (a rerun loads nothing twice)."""
-    return raw.join(loaded_files.select("file_path").distinct(), "file_path", "left_anti")
+    """Records of files that ``loaded_files`` does not name (a rerun loads nothing twice).
+
+    The names are kept and sent to the records, which are not moved to be compared with them.
+    """
+    names = spool(loaded_files.select("file_path").distinct(), "loaded")
+    return raw.join(bounded(names), "file_path", "left_anti")
 
 
 def load_market(wh: Warehouse, raw: DataFrame, country: str, batch_id: int | None = None) -> LoadReport:
@@ -146,7 +162,7 @@ def load_market(wh: Warehouse, raw: DataFrame, country: str, batch_id: int | Non
     market(country)
     log = wh.read("load_log")
     fresh = unloaded(raw, log)
-    files = fresh.groupBy("file_path").agg(F.max("file_row_number").alias("size")).persist()
+    files = file_sizes(fresh).persist()
     n_files, n_records = files.agg(F.count(F.lit(1)), F.sum("size")).first()
     before = wh.count("bronze")
     if n_files == 0:
@@ -156,7 +172,7 @@ def load_market(wh: Warehouse, raw: DataFrame, country: str, batch_id: int | Non
     # Rows are counted while they are written, not by re-reading the tables.
     written, set_aside = Observation("accepted"), Observation("rejected")
     stored = wh.read("bronze").filter(F.col("country") == country).select(F.col("_metadata_file_name").alias("file_path"))
-    wh.append(accepted(unloaded(fresh, stored), country, start).observe(written, F.count(F.lit(1)).alias("n")), "bronze")
+    wh.append(accepted(unloaded(fresh, stored), country, start, files).observe(written, F.count(F.lit(1)).alias("n")), "bronze")
     set_aside_before = wh.read("bronze_rejects").filter(F.col("source") == country)
     wh.append(rejects(unloaded(fresh, set_aside_before)).observe(set_aside, F.count(F.lit(1)).alias("n")), "bronze_rejects")
     n_accepted, n_rejected = written.get["n"], set_aside.get["n"]

@@ -103,3 +103,36 @@ def test_identity_chain_and_separate_columns(spark):
         spark.createDataFrame(chain + apart, "customer_id_pk long, customer_name string, phone_number string, shipping_address string, country string")
     )
     assert sorted(r.group_size for r in got.collect()) == [1, 1] + [1000] * 1000
+
+
+def counted(spark, rows):
+    """The rows as a frame, and a counter of how many of them were computed."""
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    df = frame(spark, rows)
+    return df.mapInArrow(count, df.schema), computed
+
+
+def test_a_load_goes_over_its_records_three_times(spark, tmp_root):
+    # For the sizes of files, for accepted and for rejected records; the second quantity is no number.
+    raw, computed = counted(spark, [record(row=1), record(row=2, quantity="many")])
+    report = bronze.load_market(Warehouse(spark, tmp_root), raw, "US")
+    assert (report.rows_after, report.rejected) == (1, 1)
+    assert computed.value == 3 * 2
+
+
+def test_records_do_not_move_to_be_compared_with_loaded_files(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        raw = frame(spark, [record("a"), record("b")])
+        left = bronze.unloaded(raw, raw.filter("file_path = 'a'"))
+        assert [r.file_path for r in left.collect()] == ["b"]
+        assert "hashpartitioning" not in left._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
