@@ -64,9 +64,9 @@ def write_batch(
     if skip is not None:
         raw = raw.join(bounded(skip.select("file_path").distinct()), "file_path", "left_anti")
     raw = raw.persist()
-    sizes = raw.groupBy("file_path").agg(F.max("file_row_number").alias("size"))
-    start = wh.reserve_keys(sizes.agg(F.sum("size")).first()[0] or 0, batch)
-    accepted = bronze.accepted(raw, None, start)
+    files = bronze.file_sizes(raw).persist()
+    start = wh.reserve_keys(files.agg(F.sum("size")).first()[0] or 0, batch)
+    accepted = bronze.accepted(raw, None, start, files)
     (
         schemas.conform(accepted, schemas.BRONZE)
         .write.mode("overwrite")
@@ -79,6 +79,7 @@ def write_batch(
         .partitionBy("source")
         .parquet(f"{wh.path('bronze_rejects')}/{BATCH_COL}={batch}")
     )
+    files.unpersist()
     raw.unpersist()
     return wh.spark.read.schema(schemas.BRONZE).parquet(f"{wh.path('bronze')}/{BATCH_COL}={batch}")
 
